@@ -22,7 +22,7 @@ FINDINGS = T.StructType([
 ])
 
 
-def _rows(agg: DataFrame, dataset: str, checks: Sequence[tuple[str, object]]) -> DataFrame:
+def findings_rows(agg: DataFrame, dataset: str, checks: Sequence[tuple[str, object]]) -> DataFrame:
     """Turn a one-row aggregate into one finding row per named check."""
     entries = [F.struct(F.lit(name).alias("check"), F.col(col).cast("bigint").alias("n_failed")) for name, col in checks]
     return agg.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries))).select("dataset", "check", "n_failed")
@@ -37,7 +37,7 @@ def check_non_empty(spark: SparkSession, lines: DataFrame | None, dataset: str)
     if lines is None:
         return constant_findings(spark, [(dataset, "missing", 1), (dataset, "empty", 0)])
     agg = lines.agg(F.lit(0).alias("missing"), F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("empty"))
-    return _rows(agg, dataset, [("missing", "missing"), ("empty", "empty")])
+    return findings_rows(agg, dataset, [("missing", "missing"), ("empty", "empty")])
 
 
 def check_required_columns(spark: SparkSession, df: DataFrame, dataset: str, required: Sequence[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def check_dates(lines: DataFrame, dataset: str, column: str) -> DataFrame:
         F.count_if(~valid).alias("invalid"),
         F.when(F.count_if(valid) == 0, 1).otherwise(0).alias("all_invalid"),
     )
-    return _rows(agg, dataset, [("invalid_dates", "invalid"), ("all_dates_invalid", "all_invalid")])
+    return findings_rows(agg, dataset, [("invalid_dates", "invalid"), ("all_dates_invalid", "all_invalid")])
 
 
 def duplicate_key_lines(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,13 +70,13 @@ def duplicate_key_lines(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_duplicate_keys(lines: DataFrame, dataset: str, keys: Sequence[str]) -> DataFrame:
     """duplicate_keys: every line in a key group holding more than one line."""
-    return _rows(duplicate_key_lines(lines, keys), dataset, [("duplicate_keys", "dups")])
+    return findings_rows(duplicate_key_lines(lines, keys), dataset, [("duplicate_keys", "dups")])
 
 
 def check_null_state(lines: DataFrame, dataset: str, column: str) -> DataFrame:
     """null_state: lines whose jurisdiction code is null (blank is not null)."""
     agg = lines.agg(F.count_if(F.col(column).isNull()).alias("nulls"))
-    return _rows(agg, dataset, [("null_state", "nulls")])
+    return findings_rows(agg, dataset, [("null_state", "nulls")])
 
 
 def profile(df: DataFrame, dataset: str, date_column: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:

@@ -56,10 +56,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; a folder of our own only when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    path = f"{output_root(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
+    """The checkpoint folder: the cluster's spark.checkpoint.dir when set.
+
+    Only when the session names none does it fall back to a folder under the
+    shared output root.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/checkpoints"
+    sc.setCheckpointDir(path)
     return path
+
+
+def freeze(df):
+    """Materialise a DataFrame in the checkpoint folder and cut its lineage.
+
+    Later steps read the checkpoint files instead of recomputing, and a lost
+    executor re-reads them rather than re-running the plan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

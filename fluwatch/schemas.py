@@ -141,6 +141,16 @@ SOURCE_NAME_MAX = 200
 FLU_RECORD_FIELDS = FLU_FEED_COLUMNS
 
 
+def landed_feed_schema(source: str) -> T.StructType:
+    """Declared schema of a landed feed snapshot: seq, feed text, partition columns."""
+    feed = HOSPITAL_FEED_COLUMNS if source == HOSPITAL_SOURCE else FLU_FEED_COLUMNS
+    return T.StructType(
+        [T.StructField("seq", T.LongType())]
+        + [T.StructField(c, T.StringType()) for c in feed]
+        + [T.StructField("run_date", T.DateType()), T.StructField("stamp", T.StringType())]
+    )
+
+
 def ddl(schema: T.StructType) -> str:
     """Render a schema as a column list for CREATE TABLE."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -225,15 +225,16 @@ def _fact_checks(fact: DataFrame, table: str, id_column: str, dims: dict[str, Da
         _violations(table, "unique", sums.select(F.col("uq").alias("n"))),
         _violations(table, "not_null", sums.select(F.col("nn").alias("n"))),
     ]
-    orphan = fact
+    # A row breaks the foreign-key rule when any of its keys has no
+    # dimension row; each dimension is joined once as a broadcast marker.
+    marked = fact
+    misses = []
     for col, dim in dims.items():
-        orphan_rows = orphan.join(broadcast_if_small(dim.select(col).distinct()), col, "left_anti").filter(F.col(col).isNotNull())
-        out.append(_violations(table, f"foreign_key_{col}", orphan_rows.agg(F.count(F.lit(1)).alias("n"))))
-    fk = reduce(lambda a, b: a.unionByName(b), out[3:])
-    merged = fk.groupBy("table_name").agg(F.sum("n_violations").alias("n")).select(
-        "table_name", F.lit("foreign_key").alias("rule"), F.col("n").cast("bigint").alias("n_violations")
-    )
-    return out[:3] + [merged]
+        marker = dim.select(col).distinct().withColumn(f"_has_{col}", F.lit(True))
+        marked = marked.join(broadcast_if_small(marker), col, "left")
+        misses.append(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull())
+    orphans = marked.agg(F.count_if(reduce(lambda a, b: a | b, misses)).alias("n"))
+    return out + [_violations(table, "foreign_key", orphans)]
 
 
 def check_constraints(

@@ -76,8 +76,8 @@ def add_bed_utilization(
     return df.withColumn(out, bed_utilization(parse_number(_source(df, used)), parse_number(_source(df, beds))))
 
 
-def _measure(df: DataFrame, source: str, how: str) -> Column:
-    v = parse_number(_source(df, source))
+def _finish(v: Column, how: str) -> Column:
+    """A parsed number in its curated form: rounded INT, rate, or as parsed."""
     if how == "int":
         return to_int_rounded(v)
     if how == "rate":
@@ -85,38 +85,57 @@ def _measure(df: DataFrame, source: str, how: str) -> Column:
     return v
 
 
+# Parsing happens in layers: the first projection turns each text column
+# into a number, day or code once; the next ones derive from those columns.
+# An expensive expression used several times then stays one column instead
+# of being copied into every expression that reads it.
+
+
 def conform_flu(lines: DataFrame, calendar: str = ISO, keep: Sequence[str] = ("seq", "file_id")) -> DataFrame:
     """Raw flu lines -> ``keep`` columns plus the curated flu columns, typed.
 
     No row is dropped: lines with null keys are kept for the key filter.
     """
-    code = epiweek_code(_source(lines, "epiweek"))
-    out = [F.col(c) for c in keep]
-    out.append(code.alias("epiweek"))
-    out.append(week_ending(code, calendar).alias("week_ending"))
-    out.append(normalize_code(_source(lines, "region")).alias("state"))
-    for name, (src, how) in S.FLU_CONFORM.items():
-        out.append(_measure(lines, src, how).alias(name))
-    return lines.select(*out)
+    keep = list(keep)
+    sources = {"_epiweek": "epiweek", **{f"_{name}": src for name, (src, _) in S.FLU_CONFORM.items()}}
+    parsed = lines.select(
+        *keep,
+        *[parse_number(_source(lines, src)).alias(alias) for alias, src in sources.items()],
+        normalize_code(_source(lines, "region")).alias("state"),
+    )
+    coded = parsed.select(
+        *keep,
+        to_int_exact(F.col("_epiweek")).alias("epiweek"),
+        "state",
+        *[_finish(F.col(f"_{name}"), how).alias(name) for name, (_, how) in S.FLU_CONFORM.items()],
+    )
+    return coded.select(
+        *keep, "epiweek", week_ending(F.col("epiweek"), calendar).alias("week_ending"), "state", *S.FLU_CONFORM
+    )
 
 
 def conform_hospital(lines: DataFrame, keep: Sequence[str] = ("seq", "file_id")) -> DataFrame:
     """Raw hospital lines -> ``keep`` columns plus the curated hospital columns."""
-    beds = parse_number(_source(lines, "inpatient_beds"))
-    used = parse_number(_source(lines, "inpatient_beds_used"))
-    m = {name: _measure(lines, src, how) for name, (src, how) in S.HOSPITAL_CONFORM.items()}
-    out = [F.col(c) for c in keep]
-    out += [
+    keep = list(keep)
+    parsed = lines.select(
+        *keep,
         parse_day(_source(lines, "date")).alias("report_date"),
         normalize_code(_source(lines, "state")).alias("state"),
-        m["inpatient_beds"].alias("inpatient_beds"),
-        m["inpatient_beds_used"].alias("inpatient_beds_used"),
-        bed_utilization(used, beds).alias("bed_utilization_pct"),
-        m["icu_covid_patients"].alias("icu_covid_patients"),
-        m["covid_admissions"].alias("covid_admissions"),
-        m["covid_admissions_suspected"].alias("covid_admissions_suspected"),
-    ]
-    return lines.select(*out)
+        *[parse_number(_source(lines, src)).alias(f"_{name}") for name, (src, _) in S.HOSPITAL_CONFORM.items()],
+    )
+    return parsed.select(
+        *keep,
+        "report_date",
+        "state",
+        _finish(F.col("_inpatient_beds"), "int").alias("inpatient_beds"),
+        _finish(F.col("_inpatient_beds_used"), "int").alias("inpatient_beds_used"),
+        bed_utilization(F.col("_inpatient_beds_used"), F.col("_inpatient_beds")).alias("bed_utilization_pct"),
+        *[
+            _finish(F.col(f"_{name}"), how).alias(name)
+            for name, (_, how) in S.HOSPITAL_CONFORM.items()
+            if name not in ("inpatient_beds", "inpatient_beds_used")
+        ],
+    )
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,7 +143,12 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(keys))
 
 
-def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+def dedup_keep_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("seq",),
+    valid_key: Column | None = None,
+) -> DataFrame:
     """One row per key: the whole row that comes last in ``order``.
 
     The kept row wins even when its other columns are null.  This is an
@@ -132,11 +156,32 @@ def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     (partial aggregation), so a key that holds a large share of the data is
     collapsed before the shuffle instead of landing whole on one task.
     Exact copies tie on ``order`` and are interchangeable.
+
+    ``valid_key`` drops the keys it marks invalid; it must be true or false
+    for a whole key at once (as a null key part is).  It is applied to the
+    aggregated rows, which keeps the optimizer from copying the parsing
+    behind the key columns into a pre-aggregation filter.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    last = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(last.alias("_last")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
+    values = [F.col(c) for c in rest]
+    if valid_key is not None:
+        values.append(valid_key.alias("_valid_key"))
+    last = F.max_by(F.struct(*values), F.struct(*[F.col(c) for c in order]))
+    out = df.groupBy(*keys).agg(last.alias("_last"))
+    if valid_key is not None:
+        out = out.filter(F.col("_last._valid_key"))
+    return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
+
+
+def flu_key_valid() -> Column:
+    """A curated flu key: epiweek, week_ending and state all present."""
+    return F.col("epiweek").isNotNull() & F.col("week_ending").isNotNull() & F.col("state").isNotNull()
+
+
+def hospital_key_valid() -> Column:
+    """A curated hospital key: report_date and state both present."""
+    return F.col("report_date").isNotNull() & F.col("state").isNotNull()
 
 
 def sort_series(df: DataFrame, date_column: str, with_position: bool = False) -> DataFrame:

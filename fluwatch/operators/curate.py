@@ -1,8 +1,11 @@
 """Curation: one clean row per key from a snapshot of raw feed lines.
 
-Each curated table is one projection (parse every column), one filter (null
-keys) and one aggregate (keep the last line per key), which Spark runs as a
-single scan stage and a single shuffle on the key.
+Each curated table is a projection (parse every column), one aggregate
+(keep the last line per key) and a filter on the aggregated keys (drop null
+keys), which Spark runs as a single scan stage and a single shuffle on the
+key.  Lines with a null key part only ever group with each other, so
+dropping their groups after the aggregate is the same as dropping the lines
+before it.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from .. import schemas as S
 from ..functions.calendar import ISO
-from .cleaning import conform_flu, conform_hospital, dedup_keep_last, drop_null_keys
+from .cleaning import conform_flu, conform_hospital, dedup_keep_last, flu_key_valid, hospital_key_valid
 
 FLU_COLUMNS = S.FLU_WEEKLY.fieldNames()
 HOSPITAL_COLUMNS = S.HOSPITAL_DAILY.fieldNames()
@@ -26,8 +29,7 @@ def curate_flu(lines: DataFrame, calendar: str = ISO, order: Sequence[str] = ("s
     line last in ``order`` wins, its nulls included.
     """
     conformed = conform_flu(lines, calendar, keep=list(order))
-    kept = drop_null_keys(conformed, ["epiweek", "week_ending", "state"])
-    return dedup_keep_last(kept, S.FLU_KEY, order).select(*FLU_COLUMNS)
+    return dedup_keep_last(conformed, S.FLU_KEY, order, valid_key=flu_key_valid()).select(*FLU_COLUMNS)
 
 
 def curate_hospital(lines: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -37,5 +39,4 @@ def curate_hospital(lines: DataFrame, order: Sequence[str] = ("seq",)) -> DataFr
     holds even when a feed sends several times of one day.
     """
     conformed = conform_hospital(lines, keep=list(order))
-    kept = drop_null_keys(conformed, S.HOSPITAL_KEY)
-    return dedup_keep_last(kept, S.HOSPITAL_KEY, order).select(*HOSPITAL_COLUMNS)
+    return dedup_keep_last(conformed, S.HOSPITAL_KEY, order, valid_key=hospital_key_valid()).select(*HOSPITAL_COLUMNS)

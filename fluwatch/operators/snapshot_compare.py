@@ -28,12 +28,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def _reasons(conformed: DataFrame, keys: Sequence[str], date_ok) -> DataFrame:
     """Attach the first reason that drops each line, null for kept lines.
 
-    The greatest seq of each valid key is joined back on the key.  That side
-    has one row per key; adaptive execution splits a hot key's partition of
-    the line side instead of sending it whole to one task.
+    The greatest seq of each valid key is joined back on the key; it is an
+    aggregate rather than a filter, so the parsing is not copied into a
+    pushed-down predicate.  That side has one row per key; adaptive
+    execution splits a hot key's partition of the line side instead of
+    sending it whole to one task.
     """
-    valid = conformed.filter(F.col("state").isNotNull() & date_ok)
-    last = valid.groupBy(*keys).agg(F.max("seq").alias("_last_seq"))
+    valid = F.col("state").isNotNull() & date_ok
+    last = conformed.groupBy(*keys).agg(F.max(F.when(valid, F.col("seq"))).alias("_last_seq"))
     joined = conformed.join(last, list(keys), "left")
     reason = (
         F.when(F.col("state").isNull(), F.lit(NULL_STATE))

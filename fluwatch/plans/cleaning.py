@@ -83,7 +83,8 @@ def dedup_keep_last(spark: SparkSession, root: str) -> DataFrame:
     """The whole last raw hospital line per (state, day), in file order."""
     lines = _hospital_lines(spark, root)
     keyed = lines.withColumns({"_state": normalize_code("state"), "_day": parse_day("date")})
-    kept = ops.dedup_keep_last(ops.drop_null_keys(keyed, ["_state", "_day"]), ["_state", "_day"], order=["seq"])
+    valid = F.col("_state").isNotNull() & F.col("_day").isNotNull()
+    kept = ops.dedup_keep_last(keyed, ["_state", "_day"], order=["seq"], valid_key=valid)
     return kept.select("seq", "file_id", *S.HOSPITAL_FEED_COLUMNS)
 
 

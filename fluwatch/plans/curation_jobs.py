@@ -60,10 +60,9 @@ def _write_table(df: DataFrame, path: str, schema) -> DataFrame:
 def _report(curated: DataFrame, dataset: str, date_column: str) -> dict:
     row = quality.profile(curated, dataset, date_column).first()
     info = row.asDict()
-    log.info(
-        "%s: %d rows, %d states, %s to %s",
-        dataset, info["n_rows"], info["n_states"], info["first_date"], info["last_date"],
-    )
+    line = f"{dataset}: {info['n_rows']} rows, {info['n_states']} states, {info['first_date']} to {info['last_date']}"
+    log.info(line)
+    print(line)
     return info
 
 

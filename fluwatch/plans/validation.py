@@ -96,10 +96,14 @@ def validate_exports(spark: SparkSession, out: str) -> list[tuple]:
 
 
 def raise_on_findings(findings: list[tuple]) -> None:
+    """Report every finding, then fail when any check failed."""
     for d, c, n in findings:
         log.info("validate %s %s: %d", d, c, n)
+        if n:
+            print(f"FAILED {d} {c}: {n}")
     if any(n for _, _, n in findings):
         raise ValidationFailed(findings)
+    print("validation passed: " + ", ".join(sorted({d for d, _, _ in findings})))
 
 
 def validate_curated(spark: SparkSession, root: str) -> DataFrame:

@@ -62,8 +62,21 @@ def newest_file_id(fetch_files: DataFrame, source: str) -> int:
 
 
 def snapshot_lines(feed: DataFrame, file_id: int) -> DataFrame:
-    """The lines of one landed file."""
-    return feed.filter(F.col("file_id") == F.lit(file_id))
+    """The lines of one landed file, spread over the cores when the scan is narrow."""
+    return spread_narrow_scan(feed.filter(F.col("file_id") == F.lit(file_id)))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    Parsing feed text is the costly part of curation.  A snapshot stored in
+    a few large row groups scans as a few tasks; spreading it lets every
+    core parse.  A large landing area already arrives as many splits and is
+    left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores else df
 
 
 def latest_lines(tables: FeedTables, source: str) -> DataFrame:

@@ -10,18 +10,22 @@ from .curated_sql import CURATED_FLU_SQL, CURATED_HOSPITAL_SQL
 
 
 def _findings(dataset: str, curated: str, date_col: str, key: str) -> str:
+    agg = f"""(SELECT count(*) AS n, count({date_col}) AS n_dated,
+              count(*) FILTER (WHERE state IS NULL) AS n_null_state,
+              coalesce((SELECT sum(k) FROM (SELECT count(*) AS k FROM ({curated}) GROUP BY {key} HAVING count(*) > 1)), 0) AS n_dup
+       FROM ({curated}))"""
     checks = {
         "missing": "0",
-        "empty": "CASE WHEN count(*) = 0 THEN 1 ELSE 0 END",
+        "empty": "CASE WHEN n = 0 THEN 1 ELSE 0 END",
         "missing_columns": "0",
-        "invalid_dates": f"count(*) FILTER (WHERE {date_col} IS NULL)",
-        "all_dates_invalid": f"CASE WHEN count({date_col}) = 0 THEN 1 ELSE 0 END",
-        "duplicate_keys": f"coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM ({curated}) GROUP BY {key} HAVING count(*) > 1)), 0)",
-        "null_state": "count(*) FILTER (WHERE state IS NULL)",
+        "invalid_dates": "n - n_dated",
+        "all_dates_invalid": "CASE WHEN n_dated = 0 THEN 1 ELSE 0 END",
+        "duplicate_keys": "n_dup",
+        "null_state": "n_null_state",
         "missing_sample": "0",
     }
     return "\nUNION ALL\n".join(
-        f"SELECT '{dataset}' AS dataset, '{name}' AS \"check\", CAST(({expr}) AS BIGINT) AS n_failed FROM ({curated})"
+        f"SELECT '{dataset}' AS dataset, '{name}' AS \"check\", CAST({expr} AS BIGINT) AS n_failed FROM {agg}"
         for name, expr in checks.items()
     )
 

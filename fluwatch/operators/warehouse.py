@@ -31,9 +31,6 @@ LOCATION_ID_FACTOR = 10**3
 LOCATION_ID_LIMIT = 10**7
 SOURCE_ID_LIMIT = 10**3
 
-CONSTRAINTS_SCHEMA = "table_name string, rule string, n_violations bigint"
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only when the table is known to be small enough."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
@@ -69,7 +66,7 @@ def assign_surrogate_keys(new_codes: DataFrame, existing: DataFrame, code: str,
 def seed_dim_source(dim_source: DataFrame) -> DataFrame:
     """New dim_source rows: the two feed sources, unless their code exists."""
     spark = dim_source.sparkSession
-    wanted = spark.createDataFrame([(c, n) for _, c, n in S.SOURCE_ROWS], "source_code string, source_name string")
+    wanted = spark.createDataFrame(S.SOURCE_ROWS, "source_code string, source_name string")
     new = wanted.join(dim_source.select("source_code"), "source_code", "left_anti")
     ids = assign_surrogate_keys(new.select("source_code"), dim_source, "source_code", "source_id")
     return new.join(ids, "source_code").select("source_id", "source_code", "source_name")

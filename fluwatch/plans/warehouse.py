@@ -5,19 +5,20 @@ A load runs in this order, and nothing visible changes until every check
 has passed:
 
 1. create any missing schema or table;
-2. stage both curated tables into a load folder (written once, read back);
+2. stage both curated tables into new version folders (written once, read
+   back);
 3. work out the new dimension rows and freeze them in the load folder;
 4. build both facts from the staged rows and all dimension rows, into a new
    versioned folder of each fact;
 5. check keys, uniqueness, not-null, foreign keys and lengths; stop on any
    violation;
-6. replace staging, append the new dimension rows, point each fact table at
-   its new version, and create or replace the two views.
+6. append the new dimension rows, point each staging and fact table at its
+   new version, and create or replace the two views.
 
 Dimension ids are appended only, so a rerun after a failure finds no new
-rows and rebuilds the same facts.  Each fact version is written once and
-never modified; a table switches versions by changing its location, so a
-reader sees the old or the new fact, never a half-written one.
+rows and rebuilds the same facts.  Each staging and fact version is
+written once and never modified; a table switches versions by changing its
+location, so a reader sees the old or the new rows, never half-written ones.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,7 +131,8 @@ def create_warehouse(wh: Warehouse) -> None:
     for schema in ("staging", "dimensions", "facts", "analytics"):
         sql(f"CREATE SCHEMA IF NOT EXISTS {wh.schema(schema)} LOCATION '{wh.folder(schema)}'")
     for name, cols in STAGING_DDL.items():
-        sql(f"CREATE TABLE IF NOT EXISTS {wh.name('staging', name)} ({cols}) USING parquet")
+        initial = wh.folder("staging", name, "load=initial")
+        sql(f"CREATE TABLE IF NOT EXISTS {wh.name('staging', name)} ({cols}) USING parquet LOCATION '{initial}'")
     for name, cols in DIMENSION_DDL.items():
         sql(f"CREATE TABLE IF NOT EXISTS {wh.name('dimensions', name)} ({cols}) USING parquet")
     for name, cols in FACT_DDL.items():
@@ -169,14 +170,18 @@ class PlannedLoad:
     fact_hospital: DataFrame
     fact_flu_path: str
     fact_hospital_path: str
+    stg_flu_path: str
+    stg_hospital_path: str
 
 
 def plan_load(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame, load_id: str | None = None) -> PlannedLoad:
     """Stage, extend the dimensions and build the facts, without touching the tables."""
     load_id = load_id or uuid.uuid4().hex[:12]
     work = wh.folder("_loads", load_id)
-    stg_flu = _freeze(W.staging_flu(curated_flu), f"{work}/stg_flu_weekly")
-    stg_hospital = _freeze(W.staging_hospital(curated_hospital), f"{work}/stg_hospital_daily")
+    stg_flu_path = wh.folder("staging", "stg_flu_weekly", f"load={load_id}")
+    stg_hospital_path = wh.folder("staging", "stg_hospital_daily", f"load={load_id}")
+    stg_flu = _freeze(W.staging_flu(curated_flu), stg_flu_path)
+    stg_hospital = _freeze(W.staging_hospital(curated_hospital), stg_hospital_path)
     cur_source, cur_location, cur_date = wh.table(wh.dim_source), wh.table(wh.dim_location), wh.table(wh.dim_date)
     new_source = _freeze(W.seed_dim_source(cur_source), f"{work}/dim_source_new")
     new_location = _freeze(W.new_locations(cur_location, stg_flu, stg_hospital), f"{work}/dim_location_new")
@@ -196,9 +201,37 @@ def plan_load(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame
     return PlannedLoad(
         load_id, stg_flu, stg_hospital, new_source, new_location, new_date,
         dim_source, dim_location, dim_date, fact_flu, fact_hospital, flu_path, hospital_path,
+        stg_flu_path, stg_hospital_path,
     )
 
 
+def point_to_versions(wh: Warehouse, versions: list[tuple[str, str]]) -> None:
+    """Switch each (table, version folder) pair: one metadata change per table."""
+    for table, path in versions:
+        wh.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        wh.spark.sql(f"REFRESH TABLE {table}")
+
+
+def load_staging(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame) -> None:
+    """Empty and refill both staging tables together.
+
+    Both new versions are written first; a state over the length limit
+    stops the load before either table changes.
+    """
+    load_id = uuid.uuid4().hex[:12]
+    flu_path = wh.folder("staging", "stg_flu_weekly", f"load={load_id}")
+    hospital_path = wh.folder("staging", "stg_hospital_daily", f"load={load_id}")
+    stg_flu = _freeze(W.staging_flu(curated_flu), flu_path)
+    stg_hospital = _freeze(W.staging_hospital(curated_hospital), hospital_path)
+    too_long = [
+        (name, "length", df.filter(W.long_state(F.col("state"))).count())
+        for name, df in (("stg_flu_weekly", stg_flu), ("stg_hospital_daily", stg_hospital))
+    ]
+    if any(n for _, _, n in too_long):
+        raise ConstraintViolation(too_long)
+    point_to_versions(wh, [(wh.stg_flu, flu_path), (wh.stg_hospital, hospital_path)])
+
+
 def check_planned(plan: PlannedLoad) -> DataFrame:
     return W.check_constraints(
         plan.stg_flu, plan.stg_hospital, plan.dim_source, plan.dim_location, plan.dim_date,
@@ -226,15 +259,13 @@ def create_views(wh: Warehouse) -> None:
 
 def commit_load(wh: Warehouse, plan: PlannedLoad) -> None:
     """Make a checked load visible: staging, new dimension rows, facts, views."""
-    sql = wh.spark.sql
-    plan.stg_flu.write.insertInto(wh.stg_flu, overwrite=True)
-    plan.stg_hospital.write.insertInto(wh.stg_hospital, overwrite=True)
     plan.new_source.select(*S.DIM_SOURCE.fieldNames()).write.insertInto(wh.dim_source)
     plan.new_location.select(*S.DIM_LOCATION.fieldNames()).write.insertInto(wh.dim_location)
     plan.new_date.select(*S.DIM_DATE.fieldNames()).write.insertInto(wh.dim_date)
-    for table, path in [(wh.fact_flu, plan.fact_flu_path), (wh.fact_hospital, plan.fact_hospital_path)]:
-        sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        sql(f"REFRESH TABLE {table}")
+    point_to_versions(wh, [
+        (wh.stg_flu, plan.stg_flu_path), (wh.stg_hospital, plan.stg_hospital_path),
+        (wh.fact_flu, plan.fact_flu_path), (wh.fact_hospital, plan.fact_hospital_path),
+    ])
     create_views(wh)
 
 
@@ -290,7 +321,3 @@ def refresh(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame)
         log.info("%s: %d rows", obj, n)
     require_views(counts)
     return counts
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -105,11 +105,7 @@ def fresh_warehouse(spark: SparkSession, root: str, job: str) -> WH.Warehouse:
 def load_staging(spark: SparkSession, root: str) -> DataFrame:
     """Replace both staging tables; the hospital stage read back."""
     wh = fresh_warehouse(spark, root, "load_staging")
-    stg_flu, stg_hospital = _stages(spark, root)
-    stg_hospital = _fail_long_codes(stg_hospital, "state")
-    stg_flu = _fail_long_codes(stg_flu, "state")
-    stg_flu.write.insertInto(wh.stg_flu, overwrite=True)
-    stg_hospital.write.insertInto(wh.stg_hospital, overwrite=True)
+    WH.load_staging(wh, curated_flu(spark, root), curated_hospital(spark, root))
     return wh.table(wh.stg_hospital)
 
 

@@ -88,10 +88,11 @@ HOSPITAL_CONFORM = {
 FLU_DATASET = "flu_weekly"
 HOSPITAL_DATASET = "hospital_daily"
 
-# Warehouse source dimension rows: (source_id, source_code, source_name).
+# Warehouse source dimension rows: (source_code, source_name).  Seeded into
+# an empty dimension they get ids 1 and 2 in code order.
 SOURCE_ROWS = [
-    (1, "cdc_fluview", "CDC FluView (ILI)"),
-    (2, "hhs_hospital", "HHS Hospital Capacity"),
+    ("cdc_fluview", "CDC FluView (ILI)"),
+    ("hhs_hospital", "HHS Hospital Capacity"),
 ]
 FLU_SOURCE_CODE = "cdc_fluview"
 HOSPITAL_SOURCE_CODE = "hhs_hospital"

@@ -32,15 +32,6 @@ def build_session(app: str = "fluwatch", master: str | None = None, conf: dict[s
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the job defaults on a running session (runtime settings only)."""
-    for k, v in DEFAULT_CONF.items():
-        try:
-            spark.conf.set(k, v)
-        except Exception:
-            continue
-
-
 def output_root(spark: SparkSession) -> str:
     """The shared folder jobs write under (see ``OUTPUT_DIR_CONF``)."""
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):

@@ -31,7 +31,9 @@ def parse_epiweek_range(spec: str) -> tuple[int, int]:
     return lo, hi
 
 
-def select_flu_extract(lines: DataFrame, regions: Sequence[str], epiweeks: str) -> DataFrame:
+def select_flu_extract(
+    lines: DataFrame, regions: Sequence[str] = tuple(DEFAULT_FLU_REGIONS), epiweeks: str = DEFAULT_FLU_EPIWEEKS
+) -> DataFrame:
     """Lines of the requested regions (any case, padded) within the epiweek range."""
     lo, hi = parse_epiweek_range(epiweeks)
     region = F.lower(strip_ws("region"))
@@ -43,8 +45,9 @@ def select_recent_hospital(lines: DataFrame, limit: int = DEFAULT_HOSPITAL_LIMIT
     """The newest ``limit`` lines by day (unparseable last), then state, then seq.
 
     Planned as a top-k: each task keeps its own best ``limit`` lines and only
-    those are merged, so the full snapshot is never sorted.
+    those are merged, so the full snapshot is never sorted.  The day is
+    parsed once into a column; the top-k compares rows many times.
     """
-    return lines.orderBy(
-        parse_day("date").desc_nulls_last(), F.col("state").asc_nulls_last(), F.col("seq").asc()
-    ).limit(limit)
+    keyed = lines.withColumn("_day", parse_day("date"))
+    top = keyed.orderBy(F.col("_day").desc_nulls_last(), F.col("state").asc_nulls_last(), F.col("seq").asc())
+    return top.limit(limit).drop("_day")

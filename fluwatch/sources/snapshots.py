@@ -82,14 +82,3 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 def latest_lines(tables: FeedTables, source: str) -> DataFrame:
     """The lines of the newest CSV file of a source."""
     return snapshot_lines(tables.feed(source), newest_file_id(tables.fetch_files, source))
-
-
-def file_order(feed: DataFrame, fetch_files: DataFrame) -> DataFrame:
-    """Lines of every landed file with the file's place in arrival order.
-
-    Adds ``modified_at`` and ``path`` of the file each line came from; files
-    arrive in (modified_at, path) order and lines within a file in seq
-    order.  The register has one row per landed file, so it is broadcast.
-    """
-    register = F.broadcast(fetch_files.select("file_id", "modified_at", "path"))
-    return feed.join(register, "file_id", "inner")

@@ -46,29 +46,39 @@ def _reasons(conformed: DataFrame, keys: Sequence[str], date_ok) -> DataFrame:
 
 
 def flu_line_reasons(lines: DataFrame) -> DataFrame:
-    """Distinct flu lines with their curation outcome (``reason`` null = kept)."""
-    conformed = conform_flu(distinct_lines(lines), keep=["seq", "file_id"])
+    """Flu lines with their curation outcome (``reason`` null = kept).
+
+    Exact copies of a line share its outcome, so lines are not deduplicated
+    here; only the rejected rows are, at the end, which keeps a shuffle of
+    the whole snapshot out of the plan.
+    """
+    conformed = conform_flu(lines, keep=["seq", "file_id"])
     date_ok = F.col("epiweek").isNotNull() & F.col("week_ending").isNotNull()
     return _reasons(conformed, S.FLU_KEY, F.coalesce(date_ok, F.lit(False)))
 
 
 def hospital_line_reasons(lines: DataFrame) -> DataFrame:
-    """Distinct hospital lines with their curation outcome (``reason`` null = kept)."""
-    conformed = conform_hospital(distinct_lines(lines), keep=["seq", "file_id"])
+    """Hospital lines with their curation outcome (``reason`` null = kept)."""
+    conformed = conform_hospital(lines, keep=["seq", "file_id"])
     return _reasons(conformed, S.HOSPITAL_KEY, F.col("report_date").isNotNull())
 
 
 def rejected(reasons: DataFrame, dataset: str) -> DataFrame:
-    """(dataset, file_id, seq, reason) of the lines curation drops."""
-    return reasons.filter(F.col("reason").isNotNull()).select(
+    """(dataset, file_id, seq, reason) of the distinct lines curation drops."""
+    dropped = reasons.filter(F.col("reason").isNotNull()).select(
         F.lit(dataset).alias("dataset"), "file_id", "seq", "reason"
     )
+    return dropped.dropDuplicates(["file_id", "seq"])
 
 
 def rejected_whole_lines(lines: DataFrame, reasons: DataFrame, dataset: str) -> DataFrame:
-    """The dropped raw lines, every feed column, with dataset and reason."""
+    """The dropped raw lines, every feed column, with dataset and reason.
+
+    The reasons are joined back on (file_id, seq); copies of a line are
+    removed from the dropped lines only.
+    """
     tags = rejected(reasons, dataset)
-    return distinct_lines(lines).join(tags, ["file_id", "seq"], "inner")
+    return distinct_lines(lines.join(tags, ["file_id", "seq"], "inner"))
 
 
 def revisions(older: DataFrame, newer: DataFrame) -> DataFrame:

@@ -31,8 +31,29 @@ LOCATION_ID_FACTOR = 10**3
 LOCATION_ID_LIMIT = 10**7
 SOURCE_ID_LIMIT = 10**3
 
+# A dimension whose files take at most this many bytes is broadcast without
+# counting it (the estimate Spark's own broadcast threshold uses).
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's size estimate of a plan, known without running it (file sizes)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is known to be small enough."""
+    """Broadcast hint only when the table is known to be small enough.
+
+    The plan's size estimate decides when it is small; otherwise the rows
+    are counted, up to ``max_rows``.  Beyond both bounds the join is left
+    to a shuffle.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= BROADCAST_MAX_BYTES:
+        return F.broadcast(df)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 

@@ -36,3 +36,19 @@ def test_fact_build_broadcasts_dimensions(spark):
     df = warehouse_jobs.build_fact_hospital(spark, data_dir("sf0.01"))
     text = plan(df)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_keep_last_combines_before_the_shuffle(spark):
+    # One key holding a third of the lines is reduced inside each task before
+    # the exchange, so no task receives the whole key.
+    from fluwatch.operators.curate import curate_hospital
+
+    from feeds import hospital
+
+    rows = [{"seq": i, "state": "KX" if i % 3 == 0 else f"S{i % 50}", "date": "2024-01-01" if i % 3 == 0 else f"2024-01-{1 + i % 28:02d}",
+             "inpatient_beds": "10"} for i in range(3000)]
+    df = curate_hospital(hospital(spark, rows).repartition(6))
+    text = plan(df)
+    exchange = text.index("Exchange hashpartitioning")
+    assert "partial_max_by" in text[exchange:]
+    assert sum(1 for r in df.collect() if r.state == "KX") == 1

@@ -105,6 +105,32 @@ def missing_states(previous: DataFrame, newest: DataFrame, source: str, date_col
     return prev.join(now, "state", "left_anti").select(F.lit(source).alias("source"), "state", "last_date")
 
 
+def curated_states(lines: DataFrame, source: str) -> DataFrame:
+    """(state, last_date) of the states a snapshot's curated table would hold.
+
+    A state is in the curated table exactly when one of its lines has a
+    valid key, and its last date is the greatest valid date, so this needs
+    one small aggregate instead of the keep-last of whole rows.  Validity is
+    folded into the aggregate rather than filtered first, so the parsing is
+    not copied into a pushed-down predicate.
+    """
+    if source == S.HOSPITAL_SOURCE:
+        conformed = conform_hospital(lines, keep=["seq"])
+        date_column, valid = "report_date", F.col("report_date").isNotNull()
+    else:
+        conformed = conform_flu(lines, keep=["seq"])
+        date_column, valid = "week_ending", F.col("epiweek").isNotNull() & F.col("week_ending").isNotNull()
+    last = F.max(F.when(valid & F.col("state").isNotNull(), F.col(date_column)))
+    return conformed.groupBy("state").agg(last.alias("last_date")).filter(F.col("last_date").isNotNull())
+
+
+def states_missing_from_newest(previous_lines: DataFrame, newest_lines: DataFrame, source: str) -> DataFrame:
+    """States the previous snapshot's curated table had and the newest's lacks."""
+    prev = curated_states(previous_lines, source)
+    now = curated_states(newest_lines, source).select("state")
+    return prev.join(now, "state", "left_anti").select(F.lit(source).alias("source"), "state", "last_date")
+
+
 def duplicate_key_report(lines: DataFrame) -> DataFrame:
     """Hospital (state, day) keys held by two or more distinct lines."""
     keyed = lines.select(normalize_code("state").alias("state"), parse_day("date").alias("report_date"), "seq")

@@ -139,13 +139,10 @@ def snapshot_missing_states(spark: SparkSession, root: str) -> DataFrame:
     """States the previous snapshot had and the newest lacks, per source."""
     t = FeedTables(spark, root)
     frames = []
-    for source, curate, date_col in [
-        (S.FLU_SOURCE, curate_flu, "week_ending"),
-        (S.HOSPITAL_SOURCE, curate_hospital, "report_date"),
-    ]:
+    for source in (S.FLU_SOURCE, S.HOSPITAL_SOURCE):
         pair = _two_newest(t, source)
         if pair is not None:
-            frames.append(snapshot_compare.missing_states(curate(pair[0]), curate(pair[1]), source, date_col))
+            frames.append(snapshot_compare.states_missing_from_newest(pair[0], pair[1], source))
     if not frames:
         schema = "source string, state string, last_date date"
         return spark.createDataFrame([], schema)

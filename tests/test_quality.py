@@ -110,3 +110,18 @@ def test_missing_states_and_duplicate_report(spark):
         {"seq": 7, "state": "kx ", "date": "2024-01-01T00:00:00"}, {"seq": 3, "state": "ca", "date": "2024-01-01"}])
     rep = [tuple(r) for r in snapshot_compare.duplicate_key_report(lines).collect()]
     assert rep == [("KX", dt.date(2024, 1, 1), 2, 7)]
+
+
+def test_missing_states_without_full_curation(spark):
+    prev_lines = hospital(spark, [
+        {"seq": 1, "state": "ca", "date": "2024-01-01"}, {"seq": 2, "state": "zz", "date": "2024-01-05"},
+        {"seq": 3, "state": "zz", "date": "bad"}, {"seq": 4, "state": "yy", "date": "2024-02-30"},
+        {"seq": 5, "state": None, "date": "2024-01-01"}])
+    new_lines = hospital(spark, [{"seq": 1, "state": "ca", "date": "2024-01-02"}, {"seq": 2, "state": "yy", "date": "x"}])
+    fast = sorted(tuple(r) for r in snapshot_compare.states_missing_from_newest(prev_lines, new_lines, "hhs").collect())
+    full = sorted(tuple(r) for r in snapshot_compare.missing_states(
+        curate_hospital(prev_lines), curate_hospital(new_lines), "hhs", "report_date").collect())
+    assert fast == full == [("hhs", "ZZ", dt.date(2024, 1, 5))]
+    flu_prev = flu(spark, [{"seq": 1, "region": "ca", "epiweek": "202401"}, {"seq": 2, "region": "fl", "epiweek": "202553"}])
+    flu_new = flu(spark, [{"seq": 1, "region": "ca", "epiweek": "202402"}])
+    assert snapshot_compare.states_missing_from_newest(flu_prev, flu_new, "cdc").count() == 0

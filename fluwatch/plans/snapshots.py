@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import quality, snapshot_compare
-from ..operators.curate import curate_flu, curate_hospital
+from ..operators.curate import curate_flu
 from ..sources import envelopes, extracts
 from ..sources.snapshots import (
     SnapshotNotFound,

@@ -238,11 +238,11 @@ def _fact_checks(fact: DataFrame, table: str, id_column: str, dims: dict[str, Da
         F.coalesce(F.sum(shared), F.lit(0)).alias("uq"),
         F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("nn"),
     )
-    out = [
-        _violations(table, "primary_key", sums.select(F.col("pk").alias("n"))),
-        _violations(table, "unique", sums.select(F.col("uq").alias("n"))),
-        _violations(table, "not_null", sums.select(F.col("nn").alias("n"))),
-    ]
+    rules = F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(col).cast("bigint").alias("n_violations"))
+        for rule, col in (("primary_key", "pk"), ("unique", "uq"), ("not_null", "nn"))
+    ])
+    out = [sums.select(F.lit(table).alias("table_name"), F.inline(rules))]
     # A row breaks the foreign-key rule when any of its keys has no
     # dimension row; each dimension is joined once as a broadcast marker.
     marked = fact

@@ -2,3 +2,10 @@
 
 ``jobs`` holds the runnable jobs, which take ``(spark, folder of tables)``.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel with their tasks, so workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

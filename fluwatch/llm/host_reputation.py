@@ -94,7 +94,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], limit: float = 0.5, deviati
     ``blocked_bound`` is the posterior mean less ``deviations`` standard deviations;
     a page that no rule fits is blocked if it is above ``limit``.
     """
-    matched = add_url_parts(pages).withColumn("_match", match_rules(rules))
+    matched = add_url_parts(pages.drop("rule", "verdict", "blocked_bound")).withColumn("_match", match_rules(rules))
     bad = (F.col("_match.verdict") == "block").cast("int")
     a, b = F.col("a"), F.col("b")
     bound = F.greatest(F.lit(0.0), a / (a + b) - deviations * F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1))))

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluwatch.llm.host_reputation import Rule, filter_urls
+from fluwatch.llm.latent_leaks import add_leaks
 from fluwatch.llm.license_rules import scan_licenses
 from fluwatch.llm.packing import pack
 from fluwatch.llm.pii_votes import FIXED, KINDS, add_spans, learn_patterns
 from fluwatch.llm.quality_rules import STATISTICS, apply_quality_rules
+from fluwatch.llm.repeated_spans import remove_repeats
 from fluwatch.llm.simhash_anchors import near_duplicate_groups
 from fluwatch.llm.token_counts import add_token_counts, unigram_scores
 from fluwatch.llm.warc_revisits import read_archive, resolve_revisits, write_archive
@@ -107,3 +109,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return add_leaks(docs, read(spark, folder, "benchmark")).select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    return remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))

@@ -48,12 +48,12 @@ def simhash(text: str | None, shingle: int, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
-def add_fingerprint(docs: DataFrame, shingle: int = 3) -> DataFrame:
+def add_fingerprint(docs: DataFrame, shingle: int = 3, name: str = "fingerprint") -> DataFrame:
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", fingerprints("text"))
+    return docs.withColumn(name, fingerprints("text"))
 
 
 def _anchors(window: int, width: int) -> Column:
@@ -153,11 +153,9 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
 
     Of rows that share both id and fingerprint one stays, whichever comes first.
     """
-    marked = add_fingerprint(docs, shingle).withColumnRenamed("fingerprint", "_print")
+    marked = add_fingerprint(docs, shingle, "_print")
     prints = freeze(marked.select("doc_id", F.col("_print").alias("fingerprint")))
-    first = prints.join(component_ids(prints, max_bits), "fingerprint").groupBy("component_id").agg(
-        F.min(F.struct(F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).cast("int") * -1, "fingerprint")).alias("best"))
-    chosen = first.select(F.col("component_id").alias("_id"), F.col("best.fingerprint").alias("_print"))
-    return (marked.withColumn("_id", F.col("doc_id"))
-            .join(chosen.withColumnRenamed("_id", "_first"), "_print").filter(F.col("_id").eqNullSafe(F.col("_first")))
-            .dropDuplicates(["_print", "_id"]).select(*docs.columns))
+    first = prints.join(component_ids(prints, max_bits), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    chosen = first.groupBy(F.col("component_id").alias("_first")).agg(F.min("fingerprint").alias("_chosen"))
+    return (marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_print") == F.col("_chosen")))
+            .dropDuplicates(["doc_id", "_print"]).select(*docs.columns))

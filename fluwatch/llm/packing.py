@@ -12,6 +12,7 @@ packed each for itself.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,7 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 ID_BYTES = 4  # ids are unsigned, little-endian
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+SHORT_WORD = 8  # shorter words come back most, so they outlast a full cache
+# Tokens never span a letter and the full stop or comma after it.
+WORD_END = re.compile("(?<=[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f])(?=[.,][ \\n])")
 PIECES_AT_ONCE = 2_000
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -29,7 +33,7 @@ Piece = tuple[int, int, bytes, int]  # document, start, ids, tokens of the docum
 class WordEncoder:
     """Ids of texts, from the ids of their words.
 
-    Only for tokenizers whose tokens never cross white space and that drop it.
+    Only for tokenizers that lower-case and whose tokens never cross white space, which they drop.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -41,13 +45,17 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         import numpy as np
 
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
+        if text.isascii():
+            text = text.lower()  # as the tokenizer does; fewer distinct words
+        words = WORD_END.sub(" ", text).replace("\n", " ").split(" ")
         new = {w for w in words if w not in self.known}
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, set(words)
+            short = {w: ids for w, ids in self.known.items() if len(w) <= SHORT_WORD}
+            self.known = short if 2 * len(short) < CACHED_WORDS else {}
+            new = {w for w in words if w not in self.known}
         if new:
             ordered = list(new)
-            for word, found in zip(ordered, self.tokenizer.encode_batch(ordered, add_special_tokens=False)):
+            for word, found in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
         return b"".join([self.known[w] for w in words])
 

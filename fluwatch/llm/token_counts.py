@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 WORD_START = "▁"
 UNKNOWN_SCORE = -30.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 def unigram_scores(model_file: str) -> dict[str, float]:

@@ -12,7 +12,7 @@ def with_series_position(df: DataFrame, group: str, order: str, name: str = "pos
     ``(group, order)`` must be unique, as it is for a curated series (one row
     per state and period).  Each group is numbered by a window partitioned on
     the group, bounded by the periods of one series; the groups' starting
-    offsets come from one row per group, which is broadcast back.
+    offsets come from one row per group, which is joined back.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(F.col(group).asc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -20,7 +20,7 @@ def with_series_position(df: DataFrame, group: str, order: str, name: str = "pos
     within = Window.partitionBy(group).orderBy(F.col(order).asc())
     numbered = df.withColumn("_rank", F.row_number().over(within))
     return (
-        numbered.join(F.broadcast(offsets), group, "inner")
+        numbered.join(offsets, group, "inner")
         .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint"))
         .drop("_offset", "_rank")
     )

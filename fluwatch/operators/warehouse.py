@@ -3,14 +3,13 @@
 Dimensions only grow: new codes and dates are found with an anti-join
 against the existing rows and get ids above the current maximum, so ids
 never change across loads.  Facts are rebuilt from staging on every load by
-equi-joins to the dimensions.  Dimensions are small (one row per state or
-per calendar day), so they are broadcast once their size is checked;
-beyond the limit the joins fall back to shuffle joins.
+equi-joins to the dimensions.  Spark broadcasts these while they are under its
+broadcast threshold.
 
 Fact ids pack the three foreign keys into one BIGINT,
 ``date_id * 10**10 + location_id * 10**3 + source_id``, which is unique
-without a global numbering pass; the constraint checks verify the ranges
-that make the packing exact.
+without a global numbering pass while location ids stay under 10**7; beyond
+that the primary-key check would find shared ids.
 """
 
 from __future__ import annotations
@@ -23,38 +22,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 
-# Broadcast a dimension only up to this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
 DATE_ID_FACTOR = 10**10
 LOCATION_ID_FACTOR = 10**3
-LOCATION_ID_LIMIT = 10**7
-SOURCE_ID_LIMIT = 10**3
-
-# A dimension whose files take at most this many bytes is broadcast without
-# counting it (the estimate Spark's own broadcast threshold uses).
-BROADCAST_MAX_BYTES = 8 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Spark's size estimate of a plan, known without running it (file sizes)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is known to be small enough.
-
-    The plan's size estimate decides when it is small; otherwise the rows
-    are counted, up to ``max_rows``.  Beyond both bounds the join is left
-    to a shuffle.
-    """
-    size = estimated_bytes(df)
-    if size is not None and size <= BROADCAST_MAX_BYTES:
-        return F.broadcast(df)
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def staging_flu(curated_flu: DataFrame) -> DataFrame:
@@ -146,8 +115,8 @@ def source_id_of(dim_source: DataFrame, code: str) -> int:
 
 
 def _keyed(stage: DataFrame, date_column: str, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
-    dates = broadcast_if_small(dim_date.select(F.col("full_date").alias(date_column), "date_id"))
-    places = broadcast_if_small(dim_location.select(F.col("state_code").alias("state"), "location_id"))
+    dates = dim_date.select(F.col("full_date").alias(date_column), "date_id")
+    places = dim_location.select(F.col("state_code").alias("state"), "location_id")
     return stage.join(dates, date_column, "inner").join(places, "state", "inner")
 
 
@@ -173,32 +142,6 @@ def build_fact_hospital(
     )
 
 
-def view_flu_weekly(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame, dim_source: DataFrame) -> DataFrame:
-    """The analyst view of weekly flu: the fact joined back to its week, state and source."""
-    return (
-        fact.join(broadcast_if_small(dim_date), "date_id")
-        .join(broadcast_if_small(dim_location), "location_id")
-        .join(F.broadcast(dim_source), "source_id")
-        .select(
-            F.col("full_date").alias("week_ending"), "epiweek", F.col("state_code").alias("state"),
-            "ili_pct", "wili_pct", "ili_cases", "patient_visits", "source_name",
-        )
-    )
-
-
-def view_hospital_daily(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame, dim_source: DataFrame) -> DataFrame:
-    """The analyst view of daily hospital capacity."""
-    return (
-        fact.join(broadcast_if_small(dim_date), "date_id")
-        .join(broadcast_if_small(dim_location), "location_id")
-        .join(F.broadcast(dim_source), "source_id")
-        .select(
-            F.col("full_date").alias("report_date"), F.col("state_code").alias("state"),
-            "inpatient_beds", "inpatient_beds_used", "bed_utilization_pct", "source_name",
-        )
-    )
-
-
 def _violations(table: str, rule: str, n) -> DataFrame:
     return n.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("n").cast("bigint").alias("n_violations"))
 
@@ -218,38 +161,18 @@ def _count_if(df: DataFrame, table: str, rule: str, cond) -> DataFrame:
 
 def _fact_checks(fact: DataFrame, table: str, id_column: str, dims: dict[str, DataFrame]) -> list[DataFrame]:
     fks = ["date_id", "location_id", "source_id"]
-    in_range = (
-        F.col("date_id").between(0, 99991231)
-        & F.col("location_id").between(0, LOCATION_ID_LIMIT - 1)
-        & F.col("source_id").between(0, SOURCE_ID_LIMIT - 1)
-    )
-    # One aggregate over the foreign-key triple answers both the unique rule
-    # and, since the id packs the triple, the primary key; ids outside the
-    # packing range, or that disagree with their triple, count as violations.
-    per_key = fact.groupBy(*fks).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col(id_column).isNull()).alias("_null_id"),
-        F.count_if(F.coalesce(~in_range | (F.col(id_column) != fact_id(*[F.col(c) for c in fks])), F.lit(False))).alias("_bad_id"),
-    )
-    any_null = F.col("date_id").isNull() | F.col("location_id").isNull() | F.col("source_id").isNull()
-    shared = F.when(~any_null & (F.col("_n") > 1), F.col("_n")).otherwise(F.lit(0))
-    sums = per_key.agg(
-        F.coalesce(F.sum(F.greatest(shared, F.col("_null_id") + F.col("_bad_id"))), F.lit(0)).alias("pk"),
-        F.coalesce(F.sum(shared), F.lit(0)).alias("uq"),
-        F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("nn"),
-    )
-    rules = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.col(col).cast("bigint").alias("n_violations"))
-        for rule, col in (("primary_key", "pk"), ("unique", "uq"), ("not_null", "nn"))
-    ])
-    out = [sums.select(F.lit(table).alias("table_name"), F.inline(rules))]
+    out = [
+        _shared_or_null(fact, table, "primary_key", [id_column], True),
+        _shared_or_null(fact, table, "unique", fks, False),
+        _count_if(fact, table, "not_null", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in fks])),
+    ]
     # A row breaks the foreign-key rule when any of its keys has no
-    # dimension row; each dimension is joined once as a broadcast marker.
+    # dimension row; each dimension is joined once as a marker.
     marked = fact
     misses = []
     for col, dim in dims.items():
         marker = dim.select(col).distinct().withColumn(f"_has_{col}", F.lit(True))
-        marked = marked.join(broadcast_if_small(marker), col, "left")
+        marked = marked.join(marker, col, "left")
         misses.append(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull())
     orphans = marked.agg(F.count_if(reduce(lambda a, b: a | b, misses)).alias("n"))
     return out + [_violations(table, "foreign_key", orphans)]

@@ -315,6 +315,10 @@ def refresh(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame)
     violations = [(r.table_name, r.rule, r.n_violations) for r in check_planned(plan).collect()]
     if any(n for _, _, n in violations):
         raise ConstraintViolation(violations)
+    # A view shows its fact joined to checked keys, so it is empty only if the fact is.
+    for view, fact in ((wh.view_flu, plan.fact_flu), (wh.view_hospital, plan.fact_hospital)):
+        if fact.isEmpty():
+            raise EmptyView(f"view {view} would have no rows; nothing was changed")
     commit_load(wh, plan)
     counts = count_objects(wh)
     for obj, n in counts:

@@ -78,3 +78,12 @@ def test_select_recent_hospital(spark):
     ])
     got = [r.seq for r in select_recent_hospital(lines, 4).collect()]
     assert got == [5, 2, 1, 3]
+
+
+def test_constants_and_half_surrogates_are_not_json():
+    # Payloads made up for this test.
+    from fluwatch.sources.envelopes import UNPARSEABLE, _decode
+
+    for value in ("NaN", "-Infinity", '"\\ud800"'):
+        assert _decode(f'{{"result":1,"epidata":[{{"wili":{value}}}]}}') == (None, UNPARSEABLE)
+    assert _decode('{"result":1,"epidata":[{"region":"\\ud83d\\ude00"}]}')[1] is None

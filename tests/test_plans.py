@@ -17,7 +17,7 @@ def test_curation_is_jvm_only_and_pushes_the_snapshot_filter(spark):
         text = plan(df)
         assert "PythonEval" not in text and "ArrowEval" not in text and "PythonUDF" not in text
         assert "PushedFilters: [IsNotNull(file_id), EqualTo(file_id," in df._jdf.queryExecution().executedPlan().toString() or "EqualTo(file_id" in text
-        assert text.count("Exchange hashpartitioning") == 1
+        assert text.count("Exchange hashpartitioning") == 1 and text.count("Exchange") == 1
 
 
 def test_scan_reads_only_needed_columns(spark):
@@ -34,7 +34,8 @@ def test_top_k_does_not_sort_everything(spark):
 
 def test_fact_build_broadcasts_dimensions(spark):
     df = warehouse_jobs.build_fact_hospital(spark, data_dir("sf0.01"))
-    text = plan(df)
+    df.collect()
+    text = plan(df).split("== Initial Plan ==")[0]  # the plan that ran, after adaptive changes
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 

@@ -122,7 +122,8 @@ def test_constraint_rules(spark):
     assert got[("dim_location", "not_null")] == 1
     assert got[("dim_location", "unique")] == 0
     assert got[("fact_hospital_daily", "foreign_key")] == 1
-    assert got[("fact_hospital_daily", "primary_key")] == 1
+    # The ids 1 and the two packed ones all differ.
+    assert got[("fact_hospital_daily", "primary_key")] == 0
     assert ("stg_flu_weekly", "primary_key") not in got
 
 
@@ -132,3 +133,28 @@ def test_new_codes_get_ids_above_existing(spark):
     new = W.new_locations(existing, stg, W.staging_hospital(hospital_rows(spark, [])))
     got = {r.state_code: r.location_id for r in new.collect()}
     assert set(got) == {"YY", "ZZ"} and min(got.values()) > 7 and len(set(got.values())) == 2
+
+
+def test_fact_primary_key_counts_null_and_shared_ids(spark):
+    source = W.union_dimension(W.empty(spark, S.DIM_SOURCE), W.seed_dim_source(W.empty(spark, S.DIM_SOURCE)))
+    loc = spark.createDataFrame([(1, "CA")], S.DIM_LOCATION)
+    dates = spark.createDataFrame([(20240106, SAT, 202401, 2024, 1)], S.DIM_DATE)
+    rows = [(5, 20240106, 1, 1, 1, 1, 1.0), (5, 20240106, 1, 2, 1, 1, 1.0), (None, 20240106, 1, 3, 1, 1, 1.0), (6, 20240106, 1, 3, 1, 1, 1.0)]
+    nullable = "hospital_fact_id long, date_id int, location_id int, source_id int, inpatient_beds int, inpatient_beds_used int, bed_utilization_pct double"
+    fact = spark.createDataFrame(rows, nullable)
+    stg_f, stg_h = flu_rows(spark, []), W.staging_hospital(hospital_rows(spark, []))
+    got = {(r.table_name, r.rule): r.n_violations
+           for r in W.check_constraints(stg_f, stg_h, source, loc, dates, W.empty(spark, S.FACT_FLU), fact).collect()}
+    assert got[("fact_hospital_daily", "primary_key")] == 3
+    assert got[("fact_hospital_daily", "unique")] == 2
+
+
+def test_empty_feed_leaves_the_warehouse_as_it_was(spark):
+    wh = new_warehouse(spark)
+    f, h = first_load(spark)
+    WH.refresh(wh, f, h)
+    tables = [wh.fact_flu, wh.fact_hospital, wh.stg_flu, wh.stg_hospital, wh.dim_date, wh.dim_location]
+    before = [sorted(map(tuple, wh.table(t).collect()), key=str) for t in tables]
+    with pytest.raises(WH.EmptyView):
+        WH.refresh(wh, f, h.limit(0))
+    assert [sorted(map(tuple, wh.table(t).collect()), key=str) for t in tables] == before

@@ -58,3 +58,8 @@ def latest_wili(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_wili_by_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.latest_wili(curated_flu(spark, root), by=["state"]).orderBy("state")
+
+
+def hospital_weekly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital capacity at the flu series' weekly grain."""
+    return reports.hospital_weekly_rollup(curated_hospital(spark, root))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,13 +24,24 @@ ID_BYTES = 4  # ids are unsigned, little-endian
 CACHED_WORDS = 1_000_000
 SHORT_WORD = 8  # shorter words come back most, so they outlast a full cache
 # Tokens never span a letter and the full stop or comma after it.
-WORD_END = re.compile("(?<=[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f])(?=[.,][ \\n])")
+WORD_END = re.compile("[.,](?=[ \\n])(?<=[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f].)")
+TEXTS_AT_ONCE = 256
+MARK = "\0"  # between words that are encoded in one call
 PIECES_AT_ONCE = 2_000
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, bytes, int]  # document, start, ids, tokens of the document
 
 
+def split_words(text: str) -> list[str]:
+    try:
+        text.encode("latin-1")
+        text = text.lower()  # as the tokenizer does, for these characters; fewer distinct words
+    except UnicodeEncodeError:
+        pass
+    return WORD_END.sub(lambda m: " " + m[0], text).replace("\n", " ").split(" ")
+
+
 class WordEncoder:
     """Ids of texts, from the ids of their words.
 
@@ -41,23 +53,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        import numpy as np
-
-        if text.isascii():
-            text = text.lower()  # as the tokenizer does; fewer distinct words
-        words = WORD_END.sub(" ", text).replace("\n", " ").split(" ")
-        new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > CACHED_WORDS:
-            short = {w: ids for w, ids in self.known.items() if len(w) <= SHORT_WORD}
-            self.known = short if 2 * len(short) < CACHED_WORDS else {}
-            new = {w for w in words if w not in self.known}
-        if new:
-            ordered = list(new)
-            for word, found in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([self.known[w] for w in words])
+        self.mark = self._ids([MARK])[0]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one call for all unless a word has the mark itself."""
+        ids = self._ids([f" {MARK} ".join(words)])[0]
+        marks = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark, "<u4")) if len(self.mark) == ID_BYTES else []
+        if len(marks) != len(words) - 1:
+            return self._ids(words)
+        ends = (marks * ID_BYTES).tolist()
+        return [ids[a:b] for a, b in zip([0, *(e + ID_BYTES for e in ends)], [*ends, len(ids)])]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [split_words(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+            new = set().union(*split).difference(self.known)
+            if len(self.known) + len(new) > CACHED_WORDS:
+                short = {w: ids for w, ids in self.known.items() if len(w) <= SHORT_WORD}
+                self.known = short if 2 * len(short) < CACHED_WORDS else {}
+                new = set().union(*split).difference(self.known)
+            if new:
+                ordered = list(new)
+                self.known.update(zip(ordered, self._encode_words(ordered)))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 class Windows:
@@ -138,8 +160,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 4096, op
             return frame.astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encoder.encode(text or "") + end
+            for doc, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode([t or "" for t in batch["text"]])):
+                ids += end
                 windows.add((doc, 0, ids, len(ids) // ID_BYTES))
                 if len(windows.done) >= PIECES_AT_ONCE:
                     yield flush()

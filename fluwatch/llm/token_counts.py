@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 WORD_START = "▁"
-UNKNOWN_SCORE = -30.0
+UNKNOWN_SCORE = -30.0  # below that of any piece
 CACHED_WORDS = 1_000_000
 
 
@@ -36,32 +36,46 @@ def unigram_scores(model_file: str) -> dict[str, float]:
     return {piece: -log(rank + 2) - total for rank, piece in enumerate(pieces)}
 
 
-def count_word_tokens(words: Iterable[str], scores: dict[str, float]) -> Iterator[tuple[str, int]]:
-    """(word, tokens) of distinct ``words``; ties between segmentations go to the one with fewer tokens."""
-    longest = max(map(len, scores), default=1)
+def piece_tails(scores: dict[str, float]) -> dict[str, float]:
+    """Scores of all pieces and, as -inf, of whatever else a piece ends with."""
+    tails = {piece[at:]: -inf for piece in scores for at in range(1, len(piece))}
+    return tails | scores
+
+
+def count_word_tokens(words: Iterable[str], tails: dict[str, float]) -> Iterator[tuple[str, int]]:
+    """(word, tokens) of distinct ``words``; ties between segmentations go to the one with fewer tokens.
+
+    ``tails`` comes from ``piece_tails``: a piece is looked for backwards, for as long as some piece ends so.
+    """
     best, tokens, before = [0.0], [0], ""  # forward values of each prefix of the word before
     for word in sorted(words):
         shared = 0
-        while shared < min(len(word), len(before)) and word[shared] == before[shared]:
+        for a, b in zip(word, before):
+            if a != b:
+                break
             shared += 1
         del best[shared + 1 :], tokens[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
-            top = (-inf, 0)
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
-                if score is not None:
-                    top = max(top, (best[start] + score, -tokens[start] - 1))
-            size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-            top = max(top, (best[end - 1] + UNKNOWN_SCORE * size, -tokens[end - 1] - size))
-            best.append(top[0])
-            tokens.append(-top[1])
+            top, count = -inf, 0
+            if tails.get(word[end - 1], -inf) == -inf:  # no piece by itself
+                size = len(word[end - 1].encode("utf-8", "surrogatepass"))
+                top, count = best[end - 1] + UNKNOWN_SCORE * size, tokens[end - 1] + size
+            for start in range(end - 1, -1, -1):
+                score = tails.get(word[start:end])
+                if score is None:
+                    break
+                score += best[start]
+                if score > top or score == top and tokens[start] < count - 1:
+                    top, count = score, tokens[start] + 1
+            best.append(top)
+            tokens.append(count)
         before = word
         yield word, tokens[-1]
 
 
 def add_token_counts(docs: DataFrame, scores: dict[str, float], text: str = "text") -> DataFrame:
     """Add ``n_words`` and ``n_tokens`` to each row."""
-    model = docs.sparkSession.sparkContext.broadcast(scores)
+    model = docs.sparkSession.sparkContext.broadcast(piece_tails(scores))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
@@ -69,7 +83,7 @@ def add_token_counts(docs: DataFrame, scores: dict[str, float], text: str = "tex
             rows = []
             for value in batch[text]:
                 words = (value or "").split()
-                new = {w for w in words if w not in known}
+                new = set(words).difference(known)
                 if len(known) + len(new) > CACHED_WORDS:
                     known, new = {}, set(words)
                 if new:

@@ -121,14 +121,23 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return WH.counts_frame(spark, counts)
 
 
+def _publish(wh: WH.Warehouse, view: str, name: str) -> DataFrame:
+    """Create or replace the analysts' view ``analytics.<name>`` over a loaded warehouse's ``view``."""
+    wh.spark.sql("CREATE SCHEMA IF NOT EXISTS analytics")
+    wh.spark.sql(f"CREATE OR REPLACE VIEW analytics.{name} AS SELECT * FROM {view}")
+    return wh.spark.table(f"analytics.{name}")
+
+
 def view_flu_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse and publish weekly flu as ``analytics.flu_weekly``."""
     wh, _ = _refreshed(spark, root, "view_flu_weekly")
-    return wh.table(wh.view_flu)
+    return _publish(wh, wh.view_flu, "flu_weekly")
 
 
 def view_hospital_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse and publish daily hospital capacity as ``analytics.hospital_daily``."""
     wh, _ = _refreshed(spark, root, "view_hospital_daily")
-    return wh.table(wh.view_hospital)
+    return _publish(wh, wh.view_hospital, "hospital_daily")
 
 
 def warehouse_counts(spark: SparkSession, root: str) -> DataFrame:

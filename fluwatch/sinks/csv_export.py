@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 100
 
-# Writer options shared by every CSV the jobs produce.
+# Writer options shared by every CSV the jobs produce.  A file whose fields may hold
+# line breaks is read by one task, so files are kept short.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
@@ -23,6 +24,7 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "1000000",
 }
 
 

@@ -28,21 +28,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def _reasons(conformed: DataFrame, keys: Sequence[str], date_ok) -> DataFrame:
     """Attach the first reason that drops each line, null for kept lines.
 
-    The greatest seq of each valid key is joined back on the key; it is an
-    aggregate rather than a filter, so the parsing is not copied into a
-    pushed-down predicate.  That side has one row per key; adaptive
-    execution splits a hot key's partition of the line side instead of
-    sending it whole to one task.
+    The greatest seq of each valid key is joined back on key and seq, so the
+    lines of a hot key are spread over all tasks.  It is an aggregate rather
+    than a filter, so the parsing is not copied into a pushed-down predicate.
     """
     valid = F.col("state").isNotNull() & date_ok
-    last = conformed.groupBy(*keys).agg(F.max(F.when(valid, F.col("seq"))).alias("_last_seq"))
-    joined = conformed.join(last, list(keys), "left")
+    last = conformed.groupBy(*keys).agg(F.max(F.when(valid, F.col("seq"))).alias("seq"))
+    joined = conformed.join(last.withColumn("_last", F.lit(True)), [*keys, "seq"], "left")
     reason = (
         F.when(F.col("state").isNull(), F.lit(NULL_STATE))
         .when(~date_ok, F.lit(INVALID_DATE))
-        .when(F.col("seq") < F.col("_last_seq"), F.lit(SUPERSEDED))
+        .when(F.col("_last").isNull(), F.lit(SUPERSEDED))
     )
-    return joined.withColumn("reason", reason).drop("_last_seq")
+    return joined.withColumn("reason", reason).drop("_last")
 
 
 def flu_line_reasons(lines: DataFrame) -> DataFrame:

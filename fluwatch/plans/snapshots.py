@@ -1,7 +1,7 @@
 """Jobs over landed snapshots: feed checks, profiles, comparisons, extracts.
 
 Each function takes a Spark session and the folder of landed tables and
-returns a DataFrame; nothing is written.
+returns a DataFrame.  Only ``rejected_lines`` writes, under the output folder.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import quality, snapshot_compare
 from ..operators.curate import curate_flu
+from ..session import new_run_dir
 from ..sources import envelopes, extracts
 from ..sources.snapshots import (
     SnapshotNotFound,
@@ -23,6 +24,7 @@ from ..sources.snapshots import (
 )
 from ..sources.tables import FeedTables
 from .curated import curated_flu, curated_hospital
+from .curation_jobs import CurationPaths
 
 # (dataset name, source, date column, state column, raw key) of each feed.
 FEEDS = [
@@ -108,13 +110,16 @@ def _newest(tables: FeedTables, source: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line curation drops from the newest snapshots, with its reason."""
-    t = FeedTables(spark, root)
-    flu = snapshot_compare.flu_line_reasons(_newest(t, S.FLU_SOURCE))
-    hospital = snapshot_compare.hospital_line_reasons(_newest(t, S.HOSPITAL_SOURCE))
-    return snapshot_compare.rejected(flu, S.FLU_DATASET).unionByName(
-        snapshot_compare.rejected(hospital, S.HOSPITAL_DATASET)
-    )
+    """Quarantine every line curation drops from the newest snapshots; the lines' ids and reasons."""
+    t, out, written = FeedTables(spark, root), new_run_dir(spark, "rejected_lines"), []
+    for source, dataset, reasons in (
+        (S.FLU_SOURCE, S.FLU_DATASET, snapshot_compare.flu_line_reasons),
+        (S.HOSPITAL_SOURCE, S.HOSPITAL_DATASET, snapshot_compare.hospital_line_reasons),
+    ):
+        lines, path = _newest(t, source), CurationPaths(out, dataset).quarantine
+        snapshot_compare.rejected_whole_lines(lines, reasons(lines), dataset).write.parquet(path)
+        written.append(spark.read.parquet(path).select("dataset", "file_id", "seq", "reason"))
+    return _union(written)
 
 
 def _two_newest(tables: FeedTables, source: str) -> tuple[DataFrame, DataFrame] | None:

@@ -125,3 +125,11 @@ def test_missing_states_without_full_curation(spark):
     flu_prev = flu(spark, [{"seq": 1, "region": "ca", "epiweek": "202401"}, {"seq": 2, "region": "fl", "epiweek": "202553"}])
     flu_new = flu(spark, [{"seq": 1, "region": "ca", "epiweek": "202402"}])
     assert snapshot_compare.states_missing_from_newest(flu_prev, flu_new, "cdc").count() == 0
+
+
+def test_superseded_lines_of_a_hot_key(spark):
+    # Made-up feed lines: one state and day is sent 50 times.
+    sent = [{"seq": i, "state": "kx ", "date": "2024-01-01"} for i in range(50)]
+    lines = hospital(spark, [*sent, {"seq": 50, "state": "QV", "date": "2024-01-01"}])
+    reasons = {r.seq: r.reason for r in snapshot_compare.hospital_line_reasons(lines).collect()}
+    assert reasons == {**{i: "superseded" for i in range(49)}, 49: None, 50: None}

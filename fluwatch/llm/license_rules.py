@@ -4,7 +4,8 @@ A text is reduced to its words (runs of ASCII letters, digits and all other
 characters beyond ASCII, in lower case), each after one space.  Four fixed
 phrases are counted everywhere.  Signatures are regular expressions over the same
 words: each license has its names, and each form of notice a template and a
-score.  A signature is tried only if its keyword occurs.  Detections are
+score.  A signature is tried only if two literals occur that each of its matches
+has: a word of the form and the start of a word of the name.  Detections are
 intervals; one that lies inside another of the same or higher rank is dropped, so
 ``apache license version 2 0`` hides the bare ``apache license`` inside it.
 
@@ -14,6 +15,8 @@ get equal results; other columns are kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +27,17 @@ SEPARATORS = r"[\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F][\x00-\x2F\x3A-\x60\x7B-\x7
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 # Forms of notice in order of rank, with their scores; {} is the license's name.
+# Each match of a form has one of its hints.
 FORMS = (
-    ("spdx license identifier {}", 1.0),
-    ("(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{}(?: license)?", 0.95),
-    ("under the terms (?:and conditions )?of (?:the )?{}(?: license)?", 0.9),
-    ("(?:subject to|governed by|covered by) (?:the )?{}(?: license)?", 0.85),
-    ("license[sd]? (?:is |as )?{}", 0.7),
-    ("{} license", 0.6),
+    ((" spdx ",), "spdx license identifier {}", 1.0),
+    ((" under ",), "(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{}(?: license)?", 0.95),
+    ((" under the terms ",), "under the terms (?:and conditions )?of (?:the )?{}(?: license)?", 0.9),
+    ((" subject to ", " governed by ", " covered by "), "(?:subject to|governed by|covered by) (?:the )?{}(?: license)?", 0.85),
+    ((" license",), "license[sd]? (?:is |as )?{}", 0.7),
+    ((" license ",), "{} license", 0.6),
 )
 
-# label, keyword, names as regular expressions over normalised words
+# label, keyword, names as regular expressions over normalised words; each name has a word that starts with the keyword
 LICENSES = (
     ("agpl-3.0", "affero", "gnu affero general public license(?: version| v)? ?3(?: 0)?"),
     ("agpl-3.0", "agpl", "agpl ?v?3(?: 0)?"),
@@ -51,10 +55,12 @@ LICENSES = (
     ("mit", "mit", "mit"),
     ("mit", "expat", "expat"),
     ("mit-0", "mit", "mit (?:0|no attribution)"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("0bsd", "bsd", "(?:0bsd|zero clause bsd|bsd zero clause)"),
+    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)"),
+    ("0bsd", "0bsd", "0bsd"),
     ("isc", "isc", "isc"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? ?1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version| v)? ?2(?: 0)?"),
@@ -87,8 +93,8 @@ LICENSES = (
 def signatures() -> list[dict]:
     """Every license in every form, in order of rank."""
     return [
-        {"rank": rank, "label": label, "keyword": f" {keyword} ", "pattern": f" {form.format(name)}(?= )", "score": score}
-        for rank, (form, score) in enumerate(FORMS)
+        {"rank": rank, "label": label, "hints": hints, "keyword": f" {keyword}", "pattern": f" {form.format(name)}(?= )", "score": score}
+        for rank, (hints, form, score) in enumerate(FORMS)
         for label, keyword, name in LICENSES
     ]
 
@@ -97,13 +103,17 @@ def _spaces(text: str) -> str:
     return f"(length({text}) - length(replace({text}, ' ', '')))"
 
 
-def _signature_column() -> Column:
-    return F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in s.items()]) for s in signatures()])
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values))
+
+
+def _signature_column(rules: list[dict]) -> Column:
+    return F.array(*[F.struct(*[(_strings(v) if k == "hints" else F.lit(v)).alias(k) for k, v in r.items()]) for r in rules])
 
 
 # Each place of one signature ``r`` in ``_text``: its start is the length of all text before it.
 _PLACES = """
-flatten(transform(filter(_signatures, r -> contains(_text, r.keyword)), r ->
+flatten(transform(filter(_signatures, r -> array_contains(_keywords, r.keyword) AND arrays_overlap(_hints, r.hints)), r ->
   transform(array(struct(split(_text, r.pattern) AS parts, regexp_extract_all(_text, r.pattern, 0) AS found)), z ->
     aggregate(z.found, struct(0 AS k, 0 AS at, cast(array() AS array<struct<start:int,back:int,rank:int,label:string,score:double>>) AS places),
       (s, m) -> struct(
@@ -130,6 +140,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     labels.  ``labels`` also has those of the surviving signatures, and ``score`` is
     the best score among these, 0.5 if only a fixed phrase was found, else 0.
     """
+    rules = signatures()
     words = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS, " ")
     out = docs.withColumn("_text", F.concat(F.lit(" "), F.trim(words), F.lit(" ")))
     out = out.withColumn("_words", F.expr(f"if(_text = '  ', 0, {_spaces('_text')} - 1)"))
@@ -138,9 +149,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
             F.lit(label).alias("label"), F.lit(len(phrase.split())).alias("size"), F.split("_text", f" {phrase}(?= )").alias("parts")))
         for phrase, label in PHRASES.items()
     ])
-    out = out.withColumns({"_phrases": F.filter(found, lambda p: p.isNotNull()), "_signatures": _signature_column()})
-    hinted = " OR ".join(f"contains(_text, '{hint}')" for hint in ("licens", " under the terms ", " cc ", " spdx ", " public domain "))
-    out = out.withColumn("_places", F.expr(f"if({hinted}, {_PLACES}, NULL)"))
+    out = out.withColumns({"_phrases": F.filter(found, lambda p: p.isNotNull()), "_signatures": _signature_column(rules)})
+    hints, keywords = (_strings(sorted(s)) for s in ({h for r in rules for h in r["hints"]}, {r["keyword"] for r in rules}))
+    out = out.withColumn("_hints", F.filter(hints, lambda h: F.contains("_text", h)))
+    out = out.withColumn("_keywords", F.when(F.size("_hints") > 0, F.filter(keywords, lambda k: F.contains("_text", k))))
+    out = out.withColumn("_places", F.expr(f"if(size(_keywords) > 0, {_PLACES}, NULL)"))
     out = out.withColumn("_kept", F.expr(f"if(size(_places) > 0, {_SURVIVORS}, NULL)"))
     base = F.array_sort(F.transform("_phrases", lambda p: p["label"]))
     none = F.array().cast("array<string>")
@@ -154,4 +167,4 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         "base_labels": F.array_join(base, ","),
         "labels": F.array_join(F.array_sort(F.array_union(base, F.coalesce("_kept.labels", none))), ","),
         "score": F.coalesce("_kept.score", F.when(F.size("_phrases") > 0, 0.5).otherwise(0.0)),
-    }, drop=("_text", "_words", "_phrases", "_signatures", "_places", "_kept"))
+    }, drop=("_text", "_words", "_phrases", "_signatures", "_hints", "_keywords", "_places", "_kept"))

@@ -3,11 +3,13 @@
 A text is reduced to its words (runs of ASCII letters, digits and all other
 characters beyond ASCII, in lower case), each after one space.  Four fixed
 phrases are counted everywhere.  Signatures are regular expressions over the same
-words: each license has its names, and each form of notice a template and a
-score.  A signature is tried only if two literals occur that each of its matches
-has: a word of the form and the start of a word of the name.  Detections are
-intervals; one that lies inside another of the same or higher rank is dropped, so
-``apache license version 2 0`` hides the bare ``apache license`` inside it.
+words.  Some are sentences of the licenses' own wording, which need not name the
+license.  The others are notices by name: each license has its names, and each form
+of notice a template and a score.  A signature is tried only if the literals occur
+that each of its matches has: for a name, a word of the form and the start of a word
+of the name.  Detections are intervals; one that lies inside another of the same or
+higher rank is dropped, so ``apache license version 2 0`` hides the bare ``apache
+license`` inside it.
 
 A null text counts as an empty one.  Each row is judged alone, so repeated rows
 get equal results; other columns are kept.
@@ -90,9 +92,92 @@ LICENSES = (
 )
 
 
+_BSD = "redistribution and use in source and binary forms"
+# Words between two places in one license of that kind, so none of its disclaimer or of another grant.
+_REST = "(?:(?! this software is provided| redistribution and use in) [^ ]+){0,250}?"
+_ENDORSE = "endorse or promote products derived from this software"
+_MIT = "permission is hereby granted free of charge to any person obtaining a copy"
+_ISC = "permission to use copy modify (?:and )?(?:or )?distribute this software for any purpose with or without fee is hereby granted"
+_FSF = "as published by the free software foundation (?:either )?version"
+_CC = "terms and conditions of this creative commons attribution"
+
+# rank, label, keyword, wording over normalised words, score.  Each match has the keyword.
+# Where licenses share a sentence, the one that says more ranks higher or covers the others.
+WORDINGS = (
+    (1, "mit", "to any person obtaining a copy", f"{_MIT}(?! of (?:the font|the unicode|data files) )", 0.95),
+    (0, "mit-0", "is furnished to do so the software is provided", f"{_MIT} of this software(?: [^ ]+){{0,60}}? is furnished to do so the software is provided", 0.95),
+    (2, "bsd", _BSD, _BSD, 0.8),
+    (1, "bsd-2-clause", _BSD, f"{_BSD}(?:(?! endorse or promote| redistribution and use in| this software is provided) [^ ]+){{0,250}} this software is provided", 0.95),
+    (1, "bsd-3-clause", _ENDORSE, f"{_BSD}{_REST} {_ENDORSE}", 0.95),
+    (0, "bsd-4-clause", "all advertising materials mentioning", f"{_BSD}{_REST} all advertising materials mentioning{_REST} {_ENDORSE}", 0.95),
+    (0, "apache-1.1", "the end user documentation included with", f"{_BSD}{_REST} the end user documentation included with{_REST} {_ENDORSE}", 0.95),
+    (1, "isc", "with or without fee is hereby granted provided that", f"{_ISC} provided that", 0.95),
+    (1, "0bsd", "with or without fee is hereby granted the software is", f"{_ISC} the software is", 0.95),
+    (1, "apache-2.0", "unless required by applicable law or agreed to in writing",
+     "unless required by applicable law or agreed to in writing (?:software distributed under the license is distributed|licensor provides the work)", 0.9),
+    (1, "apache-2.0", "no charge royalty free irrevocable copyright license",
+     "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license", 0.95),
+    (1, "gpl-2.0", "as published by the free software foundation", f"gnu general public license {_FSF} 2(?! 1)", 0.95),
+    (1, "gpl-3.0", "as published by the free software foundation", f"gnu general public license {_FSF} 3", 0.95),
+    (1, "lgpl-2.1", "as published by the free software foundation", f"gnu lesser general public license {_FSF} 2 1", 0.95),
+    (1, "lgpl-3.0", "as published by the free software foundation", f"gnu lesser general public license {_FSF} 3", 0.95),
+    (1, "agpl-3.0", "as published by the free software foundation", f"gnu affero general public license {_FSF} 3", 0.95),
+    (1, "gpl-2.0", "are designed to take away your freedom to share and change it by contrast",
+     "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license is", 0.95),
+    (1, "gpl-3.0", "is a free copyleft license for software and other kinds of works",
+     "gnu general public license is a free copyleft license for software and other kinds of works", 0.95),
+    (1, "agpl-3.0", "is a free copyleft license for software and other kinds of works",
+     "gnu affero general public license is a free copyleft license for software and other kinds of works", 0.95),
+    (1, "lgpl-2.1", "applies to some specially designated software packages",
+     "the lesser general public license applies to some specially designated software packages", 0.95),
+    (1, "lgpl-3.0", "incorporates the terms and conditions of version 3",
+     "this version of the gnu lesser general public license incorporates the terms and conditions of version 3", 0.95),
+    (1, "gfdl", "functional and useful document free in the sense of freedom",
+     "to make a manual textbook or other functional and useful document free in the sense of freedom", 0.95),
+    (1, "mpl-1.1", "the initial developer hereby grants you a world wide",
+     "the initial developer hereby grants you a world wide royalty free non exclusive license subject to third party intellectual property claims", 0.95),
+    (1, "mpl-2.0", "this source code form is subject to the terms of the mozilla public license",
+     "this source code form is subject to the terms of the mozilla public license", 0.95),
+    (1, "mpl-2.0", "with respect to any contribution become effective for each contribution",
+     "the licenses granted in section 2 1 with respect to any contribution become effective for each contribution", 0.95),
+    (1, "epl-1.0", "the initial code and documentation distributed under",
+     "provided under the terms of this eclipse public license(?: [^ ]+){0,60}? the initial code and documentation distributed under", 0.95),
+    (1, "epl-2.0", "the initial content distributed under",
+     "provided under the terms of this eclipse public license(?: [^ ]+){0,60}? the initial content distributed under", 0.95),
+    (1, "eupl-1.2", "applies to the work as defined below which is provided under the terms of this licence",
+     "this european union public licence(?: [^ ]+){0,3} applies to the work as defined below which is provided under the terms of this licence", 0.95),
+    (1, "cddl-1.0", "conditioned upon your compliance with section 3 1 below",
+     "conditioned upon your compliance with section 3 1 below and subject to third party intellectual property claims", 0.95),
+    (1, "artistic-2.0", "this license establishes the terms under which a given free software package",
+     "this license establishes the terms under which a given free software package may be copied", 0.95),
+    (1, "unlicense", "this is free and unencumbered software", "this is free and unencumbered software released into the public domain", 0.95),
+    (1, "wtfpl", "you just do what the fuck you want to", "you just do what the fuck you want to", 0.95),
+    (1, "zlib", "will the authors be held liable for any damages arising from the use of this software",
+     "in no event will the authors be held liable for any damages arising from the use of this software", 0.95),
+    (1, "bsl-1.0", "to any person or organization obtaining a copy",
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", 0.95),
+    (1, "ofl-1.1", "obtaining a copy of the font software", f"{_MIT} of the font software", 0.95),
+    (1, "odbl-1.0", "is a license agreement intended to allow users to freely share modify and use this database",
+     "is a license agreement intended to allow users to freely share modify and use this database", 0.95),
+    (1, "cc0-1.0", "irrevocably and unconditionally waives abandons and surrenders",
+     "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders", 0.95),
+    (1, "cc-by", _CC, f"{_CC} [1-4] [05]", 0.95),
+    (1, "cc-by-sa", _CC, f"{_CC} share ?alike [1-4] [05]", 0.95),
+    (1, "cc-by-nd", _CC, f"{_CC} no ?deriv(?:ative)?s [1-4] [05]", 0.95),
+    (1, "cc-by-nc", _CC, f"{_CC} non ?commercial [1-4] [05]", 0.95),
+    (1, "cc-by-nc-sa", _CC, f"{_CC} non ?commercial share ?alike [1-4] [05]", 0.95),
+    (1, "cc-by-nc-nd", _CC, f"{_CC} non ?commercial no ?deriv(?:ative)?s [1-4] [05]", 0.95),
+    (1, "public-domain", "free of known restrictions under copyright law",
+     "identified as being free of known restrictions under copyright law", 0.95),
+)
+
+
 def signatures() -> list[dict]:
-    """Every license in every form, in order of rank."""
+    """Every wording, and every license in every form."""
     return [
+        {"rank": rank, "label": label, "hints": (f" {keyword} ",), "keyword": "", "pattern": f" {wording}(?= )", "score": score}
+        for rank, label, keyword, wording, score in WORDINGS
+    ] + [
         {"rank": rank, "label": label, "hints": hints, "keyword": f" {keyword}", "pattern": f" {form.format(name)}(?= )", "score": score}
         for rank, (hints, form, score) in enumerate(FORMS)
         for label, keyword, name in LICENSES

@@ -140,22 +140,28 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
 
 
 def component_ids(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """(fingerprint, component_id) per distinct fingerprint of ``prints``."""
+    """(fingerprint, root, component_id) per distinct fingerprint of ``prints``.
+
+    ``root`` is a fingerprint of the component and tells components apart.  Their ids
+    may not: they are equal if several components have the same least id or none.
+    """
     firsts = freeze(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = freeze(connected_components(link_fingerprints(firsts, max_bits)).withColumnRenamed("node", "fingerprint"))
     members = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return members.join(least, "root").select("fingerprint", "component_id")
+    return members.join(least, "root").select("fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the row with the least id stays.
 
+    Groups stay apart even if their least ids are equal or null.
+
     Of rows that share both id and fingerprint one stays, whichever comes first.
     """
     marked = add_fingerprint(docs, shingle, "_print")
     prints = freeze(marked.select("doc_id", F.col("_print").alias("fingerprint")))
     first = prints.join(component_ids(prints, max_bits), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = first.groupBy(F.col("component_id").alias("_first")).agg(F.min("fingerprint").alias("_chosen"))
+    chosen = first.groupBy("root").agg(F.min("component_id").alias("_first"), F.min("fingerprint").alias("_chosen"))
     return (marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_print") == F.col("_chosen")))
             .dropDuplicates(["doc_id", "_print"]).select(*docs.columns))

@@ -37,7 +37,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-SECRET = re.compile(r"(?<![0-9A-Za-z_+/-])[0-9A-Za-z_+/-]{20,200}+(?![0-9A-Za-z_+/-])")
+SECRET = re.compile(r"(?<![0-9A-Za-z_+/-])[0-9A-Za-z_+/-]{20,}+(?![0-9A-Za-z_+/-])")
 NATIONAL_PHONE = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])")
 DISGUISED_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)+")
 

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluwatch.llm.collocations import find_collocations
 from fluwatch.llm.host_reputation import Rule, filter_urls
 from fluwatch.llm.latent_leaks import add_leaks
 from fluwatch.llm.license_rules import scan_licenses
@@ -122,3 +123,8 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return find_collocations(read(spark, folder, "documents"))

@@ -1,13 +1,12 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-1. Equal texts are counted once, with their number.
-2. Rolling hashes give every sequence of up to ``max_words`` words of a large chunk of
-   text a fingerprint.  Each chunk adds up equal ones, after comparing them byte by byte,
-   and sends fingerprint, count and a pointer to one occurrence.
-3. Fingerprints are dealt out by range and added up.  Few reach ``min_count``; only for
+1. Rolling hashes give every sequence of up to ``max_words`` words of a large chunk of
+   text a fingerprint.  Each chunk adds up equal ones, after comparing their words, and
+   sends fingerprint, count and a pointer to one occurrence.
+2. Fingerprints are dealt out by range and added up.  Few reach ``min_count``; only for
    those are the pointers followed, and each chunk's count goes to the phrase that stands
    there.  So two phrases with one fingerprint are told apart.
-4. A phrase is scored at its weakest cut, from the counts of both parts, and dropped if
+3. A phrase is scored at its weakest cut, from the counts of both parts, and dropped if
    a longer phrase accounts for most of its occurrences.
 
 Everything is counted per language (null: ``und``).  A null text is empty.  Repeated rows
@@ -33,43 +32,54 @@ from fluwatch.session import new_run_dir
 
 CHUNK_BYTES = 4_000_000
 BUCKET_BYTES = 8_000_000  # text for each range of fingerprints
+PLACE_BITS = 21  # places that are sorted at once, beside fingerprints of the other bits
 BREAK = 10
-BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Lower case for A-Z, one byte for everything that ends a piece, spaces for tabs.
-TABLE = bytes(BREAK if b in BREAKS else SPACE if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-SPOT = np.dtype([("count", "<i8"), ("text", "<i8"), ("start", "<i4"), ("end", "<i4"), ("words", "<i4")])
-SPOTS = "text_id long, start int, end int, words int, count long"
+TABLE = bytes(BREAK if b in b".,;:!?\n\x0b\x0c\r" else SPACE if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+COUNTED = "bucket long, words int, n int, blob binary"
+COLUMNS = 4  # of a blob: fingerprints, counts, texts and places of the first word
 
 
 class Part(NamedTuple):
-    """Normalised text, or the part of it that begins at ``offset``."""
+    """Normalised text, or what follows the first ``skipped`` words of it."""
 
     text_id: int
-    offset: int
+    skipped: int
     data: bytes
     lang: int
-    copies: int
 
 
 def _cut(data: bytes) -> Iterator[tuple[int, bytes]]:
-    """Parts of a text of a chunk's size at most, cut between pieces where that is possible."""
-    at = 0
+    """Parts of a text, of a chunk's size where pieces allow it, and the words before each."""
+    at = skipped = 0
     while len(data) - at > CHUNK_BYTES:
         end = data.rfind(b"\n", at, at + CHUNK_BYTES)
         end = end if end >= 0 else data.find(b"\n", at + CHUNK_BYTES)
         if end < 0:
             break
-        yield at, data[at:end]
+        yield skipped, data[at:end]
+        skipped += len(_words(data[at:end]))
         at = end + 1
-    yield at, data[at:]
+    yield skipped, data[at:]
 
 
-def _equal_to_previous(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether each span of bytes equals the one before it, compared eight bytes at a time."""
+def _words(data: bytes) -> list[bytes]:
+    return [w for w in data.replace(b"\n", b" ").split(b" ") if w]
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted upper bits of ``keys`` and where they stood; faster than sorting indirectly."""
+    places = np.uint64(PLACE_BITS)
+    both = np.sort(keys >> places << places | np.arange(len(keys), dtype=np.uint64))
+    return both >> places, (both & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+
+
+def _equal_to_previous(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Which of the ``equal`` spans have the bytes of the span before them, compared eight at a time."""
     padded = np.r_[data, np.zeros(8, np.uint8)]
     eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     size = ends - starts
-    equal = np.r_[False, size[1:] == size[:-1]]
+    equal = equal & np.r_[False, size[1:] == size[:-1]]
     left, done = np.flatnonzero(equal), 0
     while len(left):
         rest = np.minimum(size[left] - done, 8).astype(np.uint64)
@@ -81,76 +91,64 @@ def _equal_to_previous(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return equal
 
 
-def count_sequences(parts: list[Part], max_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted fingerprints of the word sequences in a chunk, and a SPOT for each.
+def _number_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A number for each word, so that equal numbers mean equal words."""
+    numbers = np.empty(len(hashes), np.int64)
+    for at in range(0, len(hashes), 1 << PLACE_BITS):
+        key, place = _sort(hashes[at : at + (1 << PLACE_BITS)])
+        place += at
+        known = _equal_to_previous(data, starts[place], ends[place], np.r_[False, key[1:] == key[:-1]])
+        numbers[place] = np.cumsum(~known) + at
+    return numbers
+
+
+def count_sequences(parts: list[Part], max_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(words, table) of the distinct word sequences of a chunk, with a row for each of COLUMNS.
 
-    A sequence of no words stands for all words of its language.  Sequences that share a
-    fingerprint but not their words get a SPOT each.
+    Tables are sorted by fingerprint.  A sequence of no words stands for all words of a
+    part.  Sequences that share a fingerprint but not their words are listed apart.
     """
     data = np.frombuffer(b"\n".join(p.data for p in parts), np.uint8)
     starts, ends = word_bounds((data != SPACE) & (data != BREAK))
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, SPOT)
-    first_byte = np.cumsum([0, *(len(p.data) + 1 for p in parts)])
-    part = np.searchsorted(first_byte, starts, "right") - 1
+        return
+    part = np.searchsorted(np.cumsum([len(p.data) + 1 for p in parts]), starts, "right")
     piece = np.cumsum(data == BREAK)[starts]
-    words = span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
-    order = np.argsort(words, kind="stable")
-    known = (words[order] == np.r_[words[order[:1]], words[order[:-1]]]) & _equal_to_previous(data, starts[order], ends[order])
-    word = np.empty(len(words), np.int64)
-    word[order] = np.cumsum(~known)
-
-    langs = np.array([p.lang for p in parts], np.uint64)[part]
-    copies = np.array([p.copies for p in parts], np.int64)[part]
-    keys, spots = [], []
-    for n in range(max_words + 1):
-        at = np.arange(max(0, len(starts) - max(n, 1) + 1))
-        at = at[piece[at] == piece[at + max(n, 1) - 1]]
-        if not len(at):
-            continue
-        key = langs[at] + (span_hashes(words, at, at + n) if n else np.uint64(0))
-        order = np.argsort(key, kind="stable")
-        key, at = key[order], at[order]
-        same = (key[1:] == key[:-1]) & (langs[at[1:]] == langs[at[:-1]])
-        for k in range(n):
-            same &= word[at[1:] + k] == word[at[:-1] + k]
-        heads = np.flatnonzero(np.r_[True, ~same])
-        spot, own = np.zeros(len(heads), SPOT), part[at[heads]]
-        shift = np.array([p.offset for p in parts], np.int64)[own] - first_byte[own]
-        spot["count"] = np.add.reduceat(copies[at], heads)
-        spot["text"] = np.array([p.text_id for p in parts], np.int64)[own]
-        spot["start"] = starts[at[heads]] + shift
-        spot["end"] = (ends[at[heads] + n - 1] if n else starts[at[heads]]) + shift
-        spot["words"] = n
-        keys.append(key[heads])
-        spots.append(spot)
-    key, spot = np.concatenate(keys), np.concatenate(spots)
-    order = np.argsort(key, kind="stable")
-    return key[order], spot[order]
-
-
-
-def _pack(key: np.ndarray, spots: np.ndarray) -> bytes:
-    """Column by column and keys as differences, which compresses well."""
-    columns = [np.diff(key, prepend=np.uint64(0)), *(spots[name] for name in SPOT.names)]
-    return pa.compress(b"".join(c.tobytes() for c in columns), "zstd", asbytes=True)
-
-
-def _unpack(blob: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
-    data = pa.decompress(blob, n * (8 + SPOT.itemsize), "zstd", asbytes=True)
-    key, spots, at = np.cumsum(np.frombuffer(data, np.uint64, n), dtype=np.uint64), np.empty(n, SPOT), 8 * n
-    for name in SPOT.names:
-        spots[name] = np.frombuffer(data, SPOT[name], n, at)
-        at += n * SPOT[name].itemsize
-    return key, spots
-
-
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    """(text_id, lang, text, copies), written once so that ids stay the same."""
-    path = new_run_dir(docs.sparkSession, "collocation_texts")
-    texts = docs.groupBy(F.coalesce("lang", F.lit("und")).alias("lang"), "text").agg(F.count("*").alias("copies"))
-    texts.filter("text <> ''").withColumn("text_id", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    hashes = span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
+    word = _number_words(data, starts, ends, hashes)
+    text_ids, skipped = (np.array([p[c] for p in parts], np.int64) for c in (0, 1))
+    langs = np.array([p.lang for p in parts], np.uint64)
+    sizes = np.bincount(part, minlength=len(parts))
+    first = np.cumsum(sizes) - sizes
+
+    filled = np.flatnonzero(sizes)
+    filled = filled[np.argsort(langs[filled])]
+    yield 0, np.stack([langs[filled] >> np.uint64(PLACE_BITS), *(c[filled].astype(np.uint64) for c in (sizes, text_ids, skipped))])
+    for n in range(1, max_words + 1):
+        every = np.flatnonzero(piece[: len(piece) - n + 1] == piece[n - 1 :])
+        for at in range(0, len(every), 1 << PLACE_BITS):
+            place = every[at : at + (1 << PLACE_BITS)]
+            key, order = _sort(span_hashes(hashes, place, place + n) + langs[part[place]])
+            place = place[order]
+            same = (key[1:] == key[:-1]) & (langs[part[place[1:]]] == langs[part[place[:-1]]])
+            for k in range(n):
+                same &= word[place[1:] + k] == word[place[:-1] + k]
+            heads = np.flatnonzero(np.r_[True, ~same])
+            own = part[place[heads]]
+            columns = np.diff(np.r_[heads, len(place)]), text_ids[own], place[heads] - first[own] + skipped[own]
+            yield n, np.stack([key[heads], *(c.astype(np.uint64) for c in columns)])
+
+
+def _pack(table: np.ndarray) -> bytes:
+    """Differences of fingerprints, then bytes of equal weight side by side, which compresses well."""
+    table = np.concatenate([np.diff(table[:1], prepend=np.uint64(0)), table[1:]])
+    return pa.compress(np.ascontiguousarray(table.view(np.uint8).reshape(COLUMNS, -1, 8).transpose(0, 2, 1)).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(blob: bytes, n: int) -> np.ndarray:
+    data = np.frombuffer(pa.decompress(blob, 8 * COLUMNS * n, "zstd", asbytes=True), np.uint8)
+    table = np.ascontiguousarray(data.reshape(COLUMNS, 8, n).transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+    return np.concatenate([np.cumsum(table[:1], axis=1, dtype=np.uint64), table[1:]])
 
 
 def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -158,24 +156,30 @@ def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataF
 
     The empty phrase counts all words.
     """
-    texts = _distinct_texts(docs)
+    path = new_run_dir(docs.sparkSession, "collocation_texts")  # written, so that the ids stay the same
+    docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.monotonically_increasing_id().alias("text_id")).write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path).filter("text <> ''")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, (size // BUCKET_BYTES).bit_length())
+    bits = (size // BUCKET_BYTES).bit_length()
+    # Short fingerprints take less room; these still tell a thousand times the data's sequences apart.
+    spare = max(0, 64 - PLACE_BITS - size.bit_length() - 10)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def send(parts: list[Part]) -> pd.DataFrame:
-            key, spots = count_sequences(parts, max_words)
-            bucket = (key >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(key), np.int64)
-            cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(key)]
-            rows = [(int(bucket[a]), int(b - a), _pack(key[a:b], spots[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-            return pd.DataFrame(rows, columns=["bucket", "n", "blob"])
+            rows = []
+            for n, table in count_sequences(parts, max_words):
+                table[0] >>= np.uint64(spare)
+                bucket = table[0] >> np.uint64(64 - PLACE_BITS - spare - bits)
+                cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)]
+                rows += [(int(bucket[a]), n, b - a, _pack(table[:, a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+            return pd.DataFrame(rows, columns=["bucket", "words", "n", "blob"])
 
         parts, held = [], 0
         for batch in batches:
-            for text_id, lang, text, copies in zip(batch["text_id"], batch["lang"], batch["text"], batch["copies"]):
+            for text_id, lang, text in zip(batch["text_id"], batch["lang"], batch["text"]):
                 lang_hash = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
-                for offset, data in _cut(text.encode().translate(TABLE)):
-                    parts.append(Part(text_id, offset, data, lang_hash, copies))
+                for skipped, data in _cut(text.encode().translate(TABLE)):
+                    parts.append(Part(text_id, skipped, data, lang_hash))
                     held += len(data)
                     if held >= CHUNK_BYTES:
                         yield send(parts)
@@ -185,34 +189,36 @@ def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataF
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, ["bucket"]):
-            key, spots = (np.concatenate(x) for x in zip(*map(_unpack, group["blob"], group["n"])))
-            order = np.argsort(key, kind="stable")
+            key, n, text, place = np.concatenate(list(map(_unpack, group["blob"], group["n"])), axis=1)
+            words = np.repeat(group["words"].to_numpy(np.uint64), group["n"])
+            order = np.argsort(key)
             key = key[order]
             heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            total = np.add.reduceat(spots["count"][order], heads)
-            often = np.repeat(total >= min_count, np.diff(np.r_[heads, len(key)]))
-            found = spots[order[often]]
-            yield pd.DataFrame({"text_id": found["text"], **{c: found[c] for c in ("start", "end", "words", "count")}})
+            often = np.add.reduceat(n[order], heads) >= min_count
+            chosen = order[np.repeat(often, np.diff(np.r_[heads, len(key)]))]
+            chosen = chosen[np.argsort(text[chosen])]
+            spots = np.stack([place[chosen], words[chosen], n[chosen]], axis=1)
+            text = text[chosen].astype(np.int64)
+            cuts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]][: len(text)])
+            yield pd.DataFrame({"text_id": text[cuts], "spots": [s.tobytes() for s in np.split(spots, cuts[1:])[: len(cuts)]]})
 
     def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spots = batch.column("spots")
-            sizes = np.diff(spots.offsets.to_numpy())
-            start, end, words, count = (spots.flatten().field(c).to_numpy() for c in ("start", "end", "words", "count"))
-            phrases, at = [], 0
-            for text, n in zip(batch.column("text").to_pylist(), sizes):
-                data = text.encode().translate(TABLE)
-                phrases += [b" ".join(data[a:b].split()) for a, b in zip(start[at : at + n].tolist(), end[at : at + n].tolist())]
-                at += n
-            langs = batch.column("lang").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+            phrases, all_spots = [], []
+            for text, blobs in zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist()):
+                all_spots.append(np.frombuffer(b"".join(blobs), np.int64).reshape(-1, 3))
+                words = _words(text.encode().translate(TABLE))
+                phrases += [b" ".join(words[a : a + n]) for a, n in all_spots[-1][:, :2].tolist()]
+            langs = batch.column("lang").take(pa.array(np.repeat(np.arange(len(all_spots)), [len(s) for s in all_spots])))
+            _, n, count = np.concatenate([np.zeros((0, 3), np.int64), *all_spots]).T
             yield pa.RecordBatch.from_arrays(
-                [langs.cast(pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(words), pa.array(count)],
+                [langs.cast(pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n.astype(np.int32)), pa.array(count)],
                 ["lang", "phrase", "words", "n"])
 
-    counted = texts.mapInPandas(count, "bucket long, n int, blob binary")
-    spots = counted.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(add_up, SPOTS)
-    listed = spots.groupBy("text_id").agg(F.collect_list(F.struct("start", "end", "words", "count")).alias("spots"))
-    phrases = texts.join(listed, "text_id").select("lang", "text", "spots").mapInArrow(read_phrases, "lang string, phrase string, words int, n long")
+    counted = texts.mapInPandas(count, COUNTED)
+    spots = counted.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(add_up, "text_id long, spots binary")
+    found = texts.join(spots.groupBy("text_id").agg(F.collect_list("spots").alias("spots")), "text_id").select("lang", "text", "spots")
+    phrases = found.mapInArrow(read_phrases, "lang string, phrase string, words int, n long")
     return phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 

@@ -1,8 +1,8 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-1. Rolling hashes give every sequence of up to ``max_words`` words of a large chunk of
-   text a fingerprint.  Each chunk adds up equal ones, after comparing their words, and
-   sends fingerprint, count and a pointer to one occurrence.
+1. Texts are joined to large chunks.  Rolling hashes give every sequence of up to
+   ``max_words`` words of a chunk a fingerprint.  Equal ones are added up in the chunk, after
+   comparing their words, and sent with a pointer to one occurrence.
 2. Fingerprints are dealt out by range and added up.  Few reach ``min_count``; only for
    those are the pointers followed, and each chunk's count goes to the phrase that stands
    there.  So two phrases with one fingerprint are told apart.
@@ -17,12 +17,13 @@ phrase can cross.  An empty table, or one without frequent phrases, gives no row
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,37 +31,53 @@ from pyspark.sql.window import Window
 from fluwatch.llm.rolling import SPACE, sorted_groups, span_hashes, word_bounds
 from fluwatch.session import new_run_dir
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 8_000_000
+HASHED_BYTES = 1_000_000  # at once
 BUCKET_BYTES = 8_000_000  # text for each range of fingerprints
 PLACE_BITS = 21  # places that are sorted at once, beside fingerprints of the other bits
 BREAK = 10
 # Lower case for A-Z, one byte for everything that ends a piece, spaces for tabs.
 TABLE = bytes(BREAK if b in b".,;:!?\n\x0b\x0c\r" else SPACE if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-COUNTED = "bucket long, words int, n int, blob binary"
-COLUMNS = 4  # of a blob: fingerprints, counts, texts and places of the first word
+CHUNK = "chunk long, langs array<string>, sizes array<long>, data binary"
+COUNTED = "bucket long, chunk long, words int, n int, blob binary"
+COLUMNS = 3  # of a blob: fingerprints, counts and places of the first word
+SPOT = np.dtype([("place", "<u4"), ("words", "<u4"), ("n", "<u4")])
 
 
-class Part(NamedTuple):
-    """Normalised text, or what follows the first ``skipped`` words of it."""
-
-    text_id: int
-    skipped: int
-    data: bytes
-    lang: int
-
-
-def _cut(data: bytes) -> Iterator[tuple[int, bytes]]:
-    """Parts of a text, of a chunk's size where pieces allow it, and the words before each."""
-    at = skipped = 0
+def _cut(data: bytes) -> Iterator[bytes]:
+    """Parts of a text, of a chunk's size where its pieces allow it."""
+    at = 0
     while len(data) - at > CHUNK_BYTES:
         end = data.rfind(b"\n", at, at + CHUNK_BYTES)
         end = end if end >= 0 else data.find(b"\n", at + CHUNK_BYTES)
         if end < 0:
             break
-        yield skipped, data[at:end]
-        skipped += len(_words(data[at:end]))
+        yield data[at:end]
         at = end + 1
-    yield skipped, data[at:]
+    yield data[at:]
+
+
+def join_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Chunks of normalised text, languages side by side."""
+    texts: dict[str, list[bytes]] = defaultdict(list)
+    held, chunk = 0, TaskContext.get().partitionId() << 32
+
+    def send() -> pd.DataFrame:
+        parts = [b"\n".join([*t, b""]) for t in texts.values()]
+        data = pa.compress(b"".join(parts), "zstd", asbytes=True)
+        return pd.DataFrame({"chunk": [chunk], "langs": [list(texts)], "sizes": [[len(p) for p in parts]], "data": [data]})
+
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            for data in _cut(text.encode().translate(TABLE)):
+                texts[lang].append(data)
+                held += len(data) + 1
+                if held >= CHUNK_BYTES:
+                    yield send()
+                    texts.clear()
+                    held, chunk = 0, chunk + 1
+    if texts:
+        yield send()
 
 
 def _words(data: bytes) -> list[bytes]:
@@ -102,47 +119,51 @@ def _number_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes
     return numbers
 
 
-def count_sequences(parts: list[Part], max_words: int) -> Iterator[tuple[int, np.ndarray]]:
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    out = []
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a < b:
+            at = starts[a]
+            out.append(span_hashes(data[at : ends[b - 1]].astype(np.uint64) + np.uint64(1), starts[a:b] - at, ends[a:b] - at))
+    return np.concatenate(out)
+
+
+def count_sequences(data: np.ndarray, sizes: list[int], langs: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray]]:
     """(words, table) of the distinct word sequences of a chunk, with a row for each of COLUMNS.
 
-    Tables are sorted by fingerprint.  A sequence of no words stands for all words of a
-    part.  Sequences that share a fingerprint but not their words are listed apart.
+    ``sizes`` and ``langs`` are the bytes and the hash of each language.  Tables are sorted by
+    fingerprint.  A sequence of no words stands for all words of a language.  Sequences that
+    share a fingerprint but not their words are listed apart.
     """
-    data = np.frombuffer(b"\n".join(p.data for p in parts), np.uint8)
     starts, ends = word_bounds((data != SPACE) & (data != BREAK))
     if not len(starts):
         return
-    part = np.searchsorted(np.cumsum([len(p.data) + 1 for p in parts]), starts, "right")
-    piece = np.cumsum(data == BREAK)[starts]
-    hashes = span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
+    lang = np.searchsorted(np.cumsum(sizes), starts, "right")
+    piece = np.cumsum(data == BREAK, dtype=np.int32)[starts]
+    hashes = _hash_words(data, starts, ends)
     word = _number_words(data, starts, ends, hashes)
-    text_ids, skipped = (np.array([p[c] for p in parts], np.int64) for c in (0, 1))
-    langs = np.array([p.lang for p in parts], np.uint64)
-    sizes = np.bincount(part, minlength=len(parts))
-    first = np.cumsum(sizes) - sizes
-
-    filled = np.flatnonzero(sizes)
-    filled = filled[np.argsort(langs[filled])]
-    yield 0, np.stack([langs[filled] >> np.uint64(PLACE_BITS), *(c[filled].astype(np.uint64) for c in (sizes, text_ids, skipped))])
+
+    found, first, n_words = np.unique(lang, return_index=True, return_counts=True)
+    order = np.argsort(langs[found])
+    yield 0, np.stack([langs[found] >> np.uint64(PLACE_BITS), n_words.astype(np.uint64), first.astype(np.uint64)])[:, order]
     for n in range(1, max_words + 1):
         every = np.flatnonzero(piece[: len(piece) - n + 1] == piece[n - 1 :])
         for at in range(0, len(every), 1 << PLACE_BITS):
             place = every[at : at + (1 << PLACE_BITS)]
-            key, order = _sort(span_hashes(hashes, place, place + n) + langs[part[place]])
+            key, order = _sort(span_hashes(hashes, place, place + n) + langs[lang[place]])
             place = place[order]
-            same = (key[1:] == key[:-1]) & (langs[part[place[1:]]] == langs[part[place[:-1]]])
+            same = (key[1:] == key[:-1]) & (lang[place[1:]] == lang[place[:-1]])
             for k in range(n):
                 same &= word[place[1:] + k] == word[place[:-1] + k]
             heads = np.flatnonzero(np.r_[True, ~same])
-            own = part[place[heads]]
-            columns = np.diff(np.r_[heads, len(place)]), text_ids[own], place[heads] - first[own] + skipped[own]
-            yield n, np.stack([key[heads], *(c.astype(np.uint64) for c in columns)])
+            yield n, np.stack([key[heads], np.diff(np.r_[heads, len(place)]).astype(np.uint64), place[heads].astype(np.uint64)])
 
 
 def _pack(table: np.ndarray) -> bytes:
     """Differences of fingerprints, then bytes of equal weight side by side, which compresses well."""
     table = np.concatenate([np.diff(table[:1], prepend=np.uint64(0)), table[1:]])
-    return pa.compress(np.ascontiguousarray(table.view(np.uint8).reshape(COLUMNS, -1, 8).transpose(0, 2, 1)).tobytes(), "zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(table).view(np.uint8).reshape(COLUMNS, -1, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(blob: bytes, n: int) -> np.ndarray:
@@ -156,68 +177,62 @@ def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataF
 
     The empty phrase counts all words.
     """
-    path = new_run_dir(docs.sparkSession, "collocation_texts")  # written, so that the ids stay the same
-    docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.monotonically_increasing_id().alias("text_id")).write.parquet(path)
-    texts = docs.sparkSession.read.parquet(path).filter("text <> ''")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "collocation_texts")  # written, so that chunks stay the same
+    texts = docs.filter("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    texts.mapInPandas(join_texts, CHUNK).write.parquet(path)
+    chunks = spark.read.parquet(path)
+    size = chunks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     bits = (size // BUCKET_BYTES).bit_length()
     # Short fingerprints take less room; these still tell a thousand times the data's sequences apart.
     spare = max(0, 64 - PLACE_BITS - size.bit_length() - 10)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def send(parts: list[Part]) -> pd.DataFrame:
-            rows = []
-            for n, table in count_sequences(parts, max_words):
-                table[0] >>= np.uint64(spare)
-                bucket = table[0] >> np.uint64(64 - PLACE_BITS - spare - bits)
-                cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)]
-                rows += [(int(bucket[a]), n, b - a, _pack(table[:, a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-            return pd.DataFrame(rows, columns=["bucket", "words", "n", "blob"])
-
-        parts, held = [], 0
         for batch in batches:
-            for text_id, lang, text in zip(batch["text_id"], batch["lang"], batch["text"]):
-                lang_hash = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
-                for skipped, data in _cut(text.encode().translate(TABLE)):
-                    parts.append(Part(text_id, skipped, data, lang_hash))
-                    held += len(data)
-                    if held >= CHUNK_BYTES:
-                        yield send(parts)
-                        parts, held = [], 0
-        if parts:
-            yield send(parts)
+            for chunk, langs, sizes, data in zip(*(batch[c] for c in ("chunk", "langs", "sizes", "data"))):
+                hashes = np.array([int.from_bytes(hashlib.blake2b(t.encode(), digest_size=8).digest(), "little") for t in langs], np.uint64)
+                text = np.frombuffer(pa.decompress(data, int(sum(sizes)), "zstd", asbytes=True), np.uint8)
+                for n, table in count_sequences(text, sizes, hashes, max_words):
+                    table[0] >>= np.uint64(spare)
+                    bucket = table[0] >> np.uint64(64 - PLACE_BITS - spare - bits)
+                    cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)]
+                    rows = [(int(bucket[a]), chunk, n, b - a, _pack(table[:, a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+                    yield pd.DataFrame(rows, columns=["bucket", "chunk", "words", "n", "blob"])
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, ["bucket"]):
-            key, n, text, place = np.concatenate(list(map(_unpack, group["blob"], group["n"])), axis=1)
-            words = np.repeat(group["words"].to_numpy(np.uint64), group["n"])
+            key, n, place = np.concatenate(list(map(_unpack, group["blob"], group["n"])), axis=1)
             order = np.argsort(key)
             key = key[order]
             heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            often = np.add.reduceat(n[order], heads) >= min_count
-            chosen = order[np.repeat(often, np.diff(np.r_[heads, len(key)]))]
-            chosen = chosen[np.argsort(text[chosen])]
-            spots = np.stack([place[chosen], words[chosen], n[chosen]], axis=1)
-            text = text[chosen].astype(np.int64)
-            cuts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]][: len(text)])
-            yield pd.DataFrame({"text_id": text[cuts], "spots": [s.tobytes() for s in np.split(spots, cuts[1:])[: len(cuts)]]})
+            often = np.zeros(len(key), bool)
+            often[order] = np.repeat(np.add.reduceat(n[order], heads) >= min_count, np.diff(np.r_[heads, len(key)]))
+            ends, out = np.cumsum(group["n"].to_numpy()), []
+            for a, b, words in zip(ends - group["n"].to_numpy(), ends, group["words"]):
+                spots = np.zeros(np.count_nonzero(often[a:b]), SPOT)
+                spots["place"], spots["words"], spots["n"] = place[a:b][often[a:b]], words, n[a:b][often[a:b]]
+                out.append(spots.tobytes())
+            yield pd.DataFrame({"chunk": group["chunk"].to_numpy(), "spots": out})
 
     def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases, all_spots = [], []
-            for text, blobs in zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist()):
-                all_spots.append(np.frombuffer(b"".join(blobs), np.int64).reshape(-1, 3))
-                words = _words(text.encode().translate(TABLE))
-                phrases += [b" ".join(words[a : a + n]) for a, n in all_spots[-1][:, :2].tolist()]
-            langs = batch.column("lang").take(pa.array(np.repeat(np.arange(len(all_spots)), [len(s) for s in all_spots])))
-            _, n, count = np.concatenate([np.zeros((0, 3), np.int64), *all_spots]).T
-            yield pa.RecordBatch.from_arrays(
-                [langs.cast(pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n.astype(np.int32)), pa.array(count)],
-                ["lang", "phrase", "words", "n"])
-
-    counted = texts.mapInPandas(count, COUNTED)
-    spots = counted.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(add_up, "text_id long, spots binary")
-    found = texts.join(spots.groupBy("text_id").agg(F.collect_list("spots").alias("spots")), "text_id").select("lang", "text", "spots")
+            for row in batch.to_pylist():
+                spots = np.frombuffer(b"".join(row["spots"]), SPOT)
+                text, parts, at = pa.decompress(row["data"], sum(row["sizes"]), "zstd", asbytes=True), [], 0
+                for size in row["sizes"]:
+                    parts.append(_words(text[at : at + size]))
+                    at += size
+                words = [w for p in parts for w in p]
+                lang = np.searchsorted(np.cumsum([len(p) for p in parts]), spots["place"], "right")
+                phrases = [b" ".join(words[a : a + n]) for a, n in zip(spots["place"].tolist(), spots["words"].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["langs"], pa.string()).take(pa.array(lang)), pa.array(phrases, pa.binary()).cast(pa.string()),
+                     pa.array(spots["words"].astype(np.int32)), pa.array(spots["n"].astype(np.int64))],
+                    ["lang", "phrase", "words", "n"])
+
+    counted = chunks.mapInPandas(count, COUNTED)
+    spots = counted.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(add_up, "chunk long, spots binary")
+    found = chunks.join(spots.groupBy("chunk").agg(F.collect_list("spots").alias("spots")), "chunk")
     phrases = found.mapInArrow(read_phrases, "lang string, phrase string, words int, n long")
     return phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 

@@ -20,6 +20,7 @@ from fluwatch.llm.packing import pack
 from fluwatch.llm.pii_votes import FIXED, KINDS, add_spans, learn_patterns
 from fluwatch.llm.quality_rules import STATISTICS, apply_quality_rules
 from fluwatch.llm.repeated_spans import remove_repeats
+from fluwatch.llm.shingle_links import shingle_components
 from fluwatch.llm.simhash_anchors import near_duplicate_groups
 from fluwatch.llm.token_counts import add_token_counts, unigram_scores
 from fluwatch.llm.warc_revisits import read_archive, resolve_revisits, write_archive
@@ -128,3 +129,8 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of each language."""
     return find_collocations(read(spark, folder, "documents"))
+
+
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents with mostly the same word shingles, for every document."""
+    return shingle_components(read(spark, folder, "documents"))

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from fluwatch.llm.rolling import SPACE, sorted_groups, span_hashes, word_bounds
 from fluwatch.session import new_run_dir
 
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 6_000_000
 HASHED_BYTES = 1_000_000  # at once
 BUCKET_BYTES = 8_000_000  # text for each range of fingerprints
 PLACE_BITS = 21  # places that are sorted at once, beside fingerprints of the other bits
@@ -87,8 +87,9 @@ def _words(data: bytes) -> list[bytes]:
 def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted upper bits of ``keys`` and where they stood; faster than sorting indirectly."""
     places = np.uint64(PLACE_BITS)
-    both = np.sort(keys >> places << places | np.arange(len(keys), dtype=np.uint64))
-    return both >> places, (both & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    both = keys >> places << places | np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    return both >> places, (both & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int32)
 
 
 def _equal_to_previous(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, equal: np.ndarray) -> np.ndarray:
@@ -110,10 +111,10 @@ def _equal_to_previous(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, e
 
 def _number_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A number for each word, so that equal numbers mean equal words."""
-    numbers = np.empty(len(hashes), np.int64)
+    numbers = np.empty(len(hashes), np.int32)
     for at in range(0, len(hashes), 1 << PLACE_BITS):
         key, place = _sort(hashes[at : at + (1 << PLACE_BITS)])
-        place += at
+        place += np.int32(at)
         known = _equal_to_previous(data, starts[place], ends[place], np.r_[False, key[1:] == key[:-1]])
         numbers[place] = np.cumsum(~known) + at
     return numbers
@@ -136,10 +137,10 @@ def count_sequences(data: np.ndarray, sizes: list[int], langs: np.ndarray, max_w
     fingerprint.  A sequence of no words stands for all words of a language.  Sequences that
     share a fingerprint but not their words are listed apart.
     """
-    starts, ends = word_bounds((data != SPACE) & (data != BREAK))
+    starts, ends = (x.astype(np.int32) for x in word_bounds((data != SPACE) & (data != BREAK)))
     if not len(starts):
         return
-    lang = np.searchsorted(np.cumsum(sizes), starts, "right")
+    lang = np.searchsorted(np.cumsum(sizes), starts, "right").astype(np.int32)
     piece = np.cumsum(data == BREAK, dtype=np.int32)[starts]
     hashes = _hash_words(data, starts, ends)
     word = _number_words(data, starts, ends, hashes)
@@ -148,7 +149,7 @@ def count_sequences(data: np.ndarray, sizes: list[int], langs: np.ndarray, max_w
     order = np.argsort(langs[found])
     yield 0, np.stack([langs[found] >> np.uint64(PLACE_BITS), n_words.astype(np.uint64), first.astype(np.uint64)])[:, order]
     for n in range(1, max_words + 1):
-        every = np.flatnonzero(piece[: len(piece) - n + 1] == piece[n - 1 :])
+        every = np.flatnonzero(piece[: len(piece) - n + 1] == piece[n - 1 :]).astype(np.int32)
         for at in range(0, len(every), 1 << PLACE_BITS):
             place = every[at : at + (1 << PLACE_BITS)]
             key, order = _sort(span_hashes(hashes, place, place + n) + langs[lang[place]])

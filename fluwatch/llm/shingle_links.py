@@ -6,8 +6,9 @@
    frequent ones that lie in the same slot.  Rare shingles are indexed singly and frequent
    ones in pairs, which are rarer than either.  Slots grow with the set, so the number of
    pairs stays in proportion to it.
-3. Classes with an index entry in common meet at the least of them, their centre, so a
-   group of copies ships each text once and not for every entry.
+3. Classes with an index entry in common and no gap between their sizes meet at the
+   smallest of them, their centre, so a group of copies ships each text once and not for
+   every entry.
 4. Texts that meet are compared exactly.  A comparison reports links that connect whatever
    is connected, never all pairs.  Large groups are cut into cells: first every cell links
    its own texts, then only texts outside the group's main component visit all cells.
@@ -138,7 +139,7 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _meetings(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(center, class): classes that share an index entry, at the least class that has it."""
+    """(center, class): classes of linkable sizes that share an index entry, at the smallest of them."""
     counts = _frequencies(texts, words)
     frequent = 2 * int(counts.mean()) + 32
     shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1).astype(np.int32))
@@ -146,35 +147,39 @@ def _meetings(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[int] = set()
         for batch in batches:
-            entries, owners = [np.zeros(0, np.uint64)], []
+            entries, owners, sizes = [np.zeros(0, np.uint64)], [], []
             for text, owner in zip(batch["text"], batch["class"]):
                 if owner in done:
                     continue
                 if len(done) >= CLASSES_AT_ONCE:
                     done.clear()
                 done.add(owner)
-                entries.append(index_entries(shingle_set(text, words), shared.value, frequent, percent))
+                shingles = shingle_set(text, words)
+                entries.append(index_entries(shingles, shared.value, frequent, percent))
                 owners.append(owner)
+                sizes.append(len(shingles))
+            repeats = [len(e) for e in entries[1:]]
             yield pd.DataFrame({
                 "entry": np.concatenate(entries).view(np.int64),
-                "class": np.repeat(np.array(owners, np.int64), [len(e) for e in entries[1:]]),
+                "size": np.repeat(np.array(sizes, np.int64), repeats),
+                "class": np.repeat(np.array(owners, np.int64), repeats),
             })
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = center = None
+        entry, size, center = 0, 0, 0  # of the row before; no set has size 0
         for batch in batches:
             if not len(batch):
                 continue
-            entry, owner = batch["entry"].to_numpy(), batch["class"].to_numpy()
-            new = np.r_[entry[0] != last, entry[1:] != entry[:-1]]
-            heads = np.flatnonzero(new)
-            centers = np.r_[owner[0] if new[0] else center, owner[heads]][np.cumsum(new)] if new[0] else np.r_[center, owner[heads]][np.cumsum(new)]
-            last, center = entry[-1], centers[-1]
+            owner = batch["class"].to_numpy()
+            entries, sizes = np.r_[entry, batch["entry"]], np.r_[size, batch["size"]]
+            new = (entries[1:] != entries[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
+            centers = np.r_[center, owner[new]][np.cumsum(new)]
+            entry, size, center = entries[-1], sizes[-1], centers[-1]
             apart = centers != owner
             yield pd.DataFrame({"center": centers[apart], "class": owner[apart]}).drop_duplicates()
 
-    entries = texts.select("text", "class").mapInPandas(index, "entry long, class long")
-    pairs = entries.repartition("entry").sortWithinPartitions("entry", "class").mapInPandas(meet, "center long, class long")
+    entries = texts.select("text", "class").mapInPandas(index, "entry long, size long, class long")
+    pairs = entries.repartition("entry").sortWithinPartitions("entry", "size", "class").mapInPandas(meet, "center long, class long")
     pairs = freeze(pairs.distinct())
     return pairs.unionByName(pairs.select("center", F.col("center").alias("class")).distinct())
 

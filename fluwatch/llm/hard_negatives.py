@@ -19,11 +19,13 @@ are ignored.  An empty table, or one without anchors, gives no rows.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -187,10 +189,11 @@ def mine_hard_negatives(
         if not len(own):
             continue
         rows = _rows(own, dimensions)
-        shared = spark.sparkContext.broadcast(Anchors(rows.ids, rows.labels, rows.vectors, turns))
+        shared = spark.sparkContext.broadcast(cloudpickle.dumps(Anchors(rows.ids, rows.labels, rows.vectors, turns)))
 
         def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            block, best = shared.value, Best(len(shared.value.ids), positives)
+            block = pickle.loads(shared.value)
+            best = Best(len(block.ids), positives)
             for rows in _blocks(batches, dimensions):
                 for at in range(0, len(block.ids), ANCHORS_AT_ONCE):
                     part = slice(at, at + ANCHORS_AT_ONCE)
@@ -205,7 +208,7 @@ def mine_hard_negatives(
         pairs = spark.sparkContext.broadcast((found["list"].to_numpy(), found["score"].to_numpy()))
 
         def between(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            block, (anchor, top) = shared.value, pairs.value
+            block, (anchor, top) = pickle.loads(shared.value), pairs.value
             best = Best(len(anchor), negatives)
             first = np.searchsorted(anchor, np.arange(len(block.ids) + 1))
             most = np.full(len(block.ids), -np.inf)

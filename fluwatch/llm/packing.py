@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 ID_BYTES = 4  # ids are unsigned, little-endian
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000  # about 80 MB
 SHORT_WORD = 8  # shorter words come back most, so they outlast a full cache
 # Tokens never span a letter and the full stop or comma after it.
 WORD_END = re.compile("[.,](?=[ \\n])(?<=[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f].)")
@@ -139,10 +139,14 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 4096, op
     ``ids`` holds the piece's token ids; ``size`` is a power of two.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+        # All tasks of a worker process share this value, so they also share the encoder put into it.
+        model = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read()})
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, windows = WordEncoder(model.value), Windows(size, open_windows)
+        shared = model.value
+        if "encoder" not in shared:
+            shared["encoder"] = WordEncoder(shared["tokenizer"])
+        encoder, windows = shared["encoder"], Windows(size, open_windows)
         sequence = TaskContext.get().partitionId() << 36
         end = end_id.to_bytes(ID_BYTES, "little")
 

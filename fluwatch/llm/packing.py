@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 ID_BYTES = 4  # ids are unsigned, little-endian
-CACHED_WORDS = 400_000  # about 80 MB
+CACHED_WORDS = 600_000  # about 120 MB
 SHORT_WORD = 8  # shorter words come back most, so they outlast a full cache
 # Tokens never span a letter and the full stop or comma after it.
 WORD_END = re.compile("[.,](?=[ \\n])(?<=[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f].)")

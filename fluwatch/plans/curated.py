@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
+from ..operators import forecast, reports
 from ..operators.curate import curate_flu, curate_hospital
 from ..schemas import FLU_SOURCE, HOSPITAL_SOURCE
+from ..session import freeze
 from ..sources.snapshots import latest_lines
 from ..sources.tables import FeedTables
 
@@ -63,3 +64,13 @@ def latest_wili_by_state(spark: SparkSession, root: str) -> DataFrame:
 def hospital_weekly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hospital capacity at the flu series' weekly grain."""
     return reports.hospital_weekly_rollup(curated_hospital(spark, root))
+
+
+def flu_season_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's peak week in every flu season."""
+    return reports.season_peaks(curated_flu(spark, root))
+
+
+def flu_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted ILI of the next four weeks per state, and a year of past forecasts to judge them by."""
+    return forecast.forecast_wili(freeze(curated_flu(spark, root)))

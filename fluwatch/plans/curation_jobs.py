@@ -66,10 +66,9 @@ def _report(curated: DataFrame, dataset: str, date_column: str) -> dict:
     return info
 
 
-def run_curate_flu(spark: SparkSession, tables: FeedTables, out: str) -> DataFrame:
-    """Curate the newest flu snapshot and write table, export, sample, quarantine."""
+def write_curated_flu(lines: DataFrame, out: str) -> DataFrame:
+    """Curate one flu snapshot and write table, export, sample, quarantine."""
     paths = CurationPaths(out, S.FLU_DATASET)
-    lines = latest_lines(tables, S.FLU_SOURCE)
     curated = _write_table(curate_flu(lines), paths.table, S.FLU_WEEKLY)
     export_csv(curated, paths.export)
     export_sample(curated, ["state", "week_ending"], paths.sample)
@@ -79,10 +78,9 @@ def run_curate_flu(spark: SparkSession, tables: FeedTables, out: str) -> DataFra
     return curated
 
 
-def run_curate_hospital(spark: SparkSession, tables: FeedTables, out: str) -> DataFrame:
-    """Curate the newest hospital snapshot and write table, export, sample, quarantine."""
+def write_curated_hospital(lines: DataFrame, out: str) -> DataFrame:
+    """Curate one hospital snapshot and write table, export, sample, quarantine."""
     paths = CurationPaths(out, S.HOSPITAL_DATASET)
-    lines = latest_lines(tables, S.HOSPITAL_SOURCE)
     curated = _write_table(curate_hospital(lines), paths.table, S.HOSPITAL_DAILY)
     export_csv(curated, paths.export)
     export_sample(curated, ["state", "report_date"], paths.sample)
@@ -94,6 +92,16 @@ def run_curate_hospital(spark: SparkSession, tables: FeedTables, out: str) -> Da
     return curated
 
 
+def run_curate_flu(spark: SparkSession, tables: FeedTables, out: str) -> DataFrame:
+    """Curate the newest flu snapshot of the feed tables."""
+    return write_curated_flu(latest_lines(tables, S.FLU_SOURCE), out)
+
+
+def run_curate_hospital(spark: SparkSession, tables: FeedTables, out: str) -> DataFrame:
+    """Curate the newest hospital snapshot of the feed tables."""
+    return write_curated_hospital(latest_lines(tables, S.HOSPITAL_SOURCE), out)
+
+
 def curate_flu_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Run the flu curation into a fresh output folder; the written table."""
     return run_curate_flu(spark, FeedTables(spark, root), new_run_dir(spark, "curate_flu_weekly"))

@@ -20,8 +20,9 @@ from .. import schemas as S
 from ..session import new_run_dir
 from ..sources.tables import FeedTables
 from . import warehouse as WH
-from .curation_jobs import run_curate_flu, run_curate_hospital
+from .curation_jobs import write_curated_flu, write_curated_hospital
 from .exports import land_feed_extracts, land_flu_responses
+from .landed import newest_landed_lines
 from .validation import raise_on_findings, validate_exports
 
 log = logging.getLogger(__name__)
@@ -82,8 +83,8 @@ def daily_refresh_run(
     landing = f"{out}/landing"
     stage("land_flu", lambda: (land_flu_responses(tables, landing), land_feed_extracts(tables, S.FLU_SOURCE, landing)))
     stage("land_hospital", lambda: land_feed_extracts(tables, S.HOSPITAL_SOURCE, landing))
-    flu = stage("curate_flu", lambda: run_curate_flu(spark, tables, out))
-    hospital = stage("curate_hospital", lambda: run_curate_hospital(spark, tables, out))
+    flu = stage("curate_flu", lambda: write_curated_flu(newest_landed_lines(spark, landing, S.FLU_SOURCE), out))
+    hospital = stage("curate_hospital", lambda: write_curated_hospital(newest_landed_lines(spark, landing, S.HOSPITAL_SOURCE), out))
     stage("validate", lambda: raise_on_findings(validate_exports(spark, out)))
     counts = stage("load_warehouse", lambda: WH.refresh(warehouse, flu, hospital))
     for obj, n in counts:

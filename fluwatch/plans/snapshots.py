@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import quality, snapshot_compare
+from ..operators.archive_match import match_records
 from ..operators.curate import curate_flu
+from ..operators.revision_history import flu_revision_history as history_of
 from ..session import new_run_dir
 from ..sources import envelopes, extracts
 from ..sources.snapshots import (
     SnapshotNotFound,
+    csv_files,
     latest_snapshot as latest_snapshot_of,
     newest_file_ids,
     snapshot_lines,
@@ -194,3 +197,18 @@ def select_recent_hospital(spark: SparkSession, root: str) -> DataFrame:
     t = FeedTables(spark, root)
     return extracts.select_recent_hospital(_newest(t, S.HOSPITAL_SOURCE), extracts.DEFAULT_HOSPITAL_LIMIT)
 
+
+def flu_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each state-week's weighted ILI moved over all landed flu snapshots."""
+    t = FeedTables(spark, root)
+    return history_of(t.flu_feed, csv_files(t.fetch_files, S.FLU_SOURCE))
+
+
+def reconcile_flu_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Records that each flu run's JSON archive and its CSV copy share, per state."""
+    t = FeedTables(spark, root)
+    files = t.fetch_files.filter(F.col("source") == S.FLU_SOURCE).select("file_id", "file_format", "run_date", "stamp")
+    answered = t.flu_responses.join(files.filter("file_format = 'json'"), "file_id").select("response_id", "run_date", "stamp")
+    archive = envelopes.envelope_records(t.flu_responses.filter("file_id IS NOT NULL"), accepted_only=True).join(answered, "response_id")
+    copy = t.flu_feed.dropDuplicates(["file_id", "seq"]).join(files.filter("file_format = 'csv'"), "file_id")
+    return match_records(archive, copy, S.FLU_RECORD_FIELDS)

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import warehouse as W
 from ..session import freeze, new_run_dir
+from ..sources.csv_feeds import scan_curated_csv
 from ..sources.tables import FeedTables
 from .curated import curated_flu, curated_hospital
 from .validation import raise_on_findings, validate_exports
-from .curation_jobs import run_curate_flu, run_curate_hospital
+from .curation_jobs import CurationPaths, run_curate_flu, run_curate_hospital
+from .landed import stack_datasets
 from . import warehouse as WH
 
 
@@ -161,3 +163,26 @@ def smoke_test_warehouse(spark: SparkSession, root: str) -> DataFrame:
     counts = WH.count_objects(wh, WH.SMOKE_OBJECTS)
     WH.require_views(counts)
     return WH.counts_frame(spark, counts)
+
+
+def load_from_files(wh: WH.Warehouse, flu_path: str, hospital_path: str) -> None:
+    """Load both facts from headed CSV files, be they whole exports or samples.
+
+    A missing or empty file, or a date that does not parse, fails before the warehouse changes.
+    """
+    flu = scan_curated_csv(wh.spark, flu_path, S.FLU_WEEKLY)
+    hospital = scan_curated_csv(wh.spark, hospital_path, S.HOSPITAL_DAILY)
+    WH.refresh(wh, flu, hospital)
+
+
+VIEW_COLUMNS = ["state", "epiweek", *S.FLU_WEEKLY.fieldNames()[3:], *S.HOSPITAL_DAILY.fieldNames()[2:5]]
+
+
+def load_warehouse_from_exports(spark: SparkSession, root: str) -> DataFrame:
+    """First load of an empty warehouse from the exported CSV files; the rows of both analyst views."""
+    tables, out = FeedTables(spark, root), new_run_dir(spark, "load_warehouse_from_exports")
+    run_curate_flu(spark, tables, out)
+    run_curate_hospital(spark, tables, out)
+    wh = WH.Warehouse(spark, f"{out}/warehouse", prefix=f"w{uuid.uuid4().hex[:8]}_")
+    load_from_files(wh, *(CurationPaths(out, dataset).export for dataset in (S.FLU_DATASET, S.HOSPITAL_DATASET)))
+    return stack_datasets(wh.table(wh.view_flu), wh.table(wh.view_hospital), VIEW_COLUMNS)

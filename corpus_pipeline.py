@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluwatch.llm.columns import set_aside
 from fluwatch.llm.jobs import END_ID, low_quality_labels, read, tokenizer_path
 from fluwatch.llm.latent_leaks import add_leaks
 from fluwatch.llm.packing import pack
@@ -21,7 +22,7 @@ from fluwatch.session import new_run_dir
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return apply_quality_rules(docs, low_quality_labels(spark, sf_dir)).filter("kept").select(*docs.columns)
+    return apply_quality_rules(set_aside(docs), low_quality_labels(spark, sf_dir)).filter("kept").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return add_leaks(docs, read(spark, sf_dir, "benchmark")).filter(F.size("leaks") == 0).select(*docs.columns)
+    return add_leaks(set_aside(docs), read(spark, sf_dir, "benchmark")).filter(F.size("leaks") == 0).select("_row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

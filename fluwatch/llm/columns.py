@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with each whole row in ``_row``, so that no computed column can clash with its own.
+
+    Select ``_row.*`` to return to the rows as they were.
+    """
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+
+
 def add_computed(df: DataFrame, columns: dict[str, Column], drop: tuple[str, ...] = ()) -> DataFrame:
     """Add costly columns so that later filters on them do not repeat the work.
 

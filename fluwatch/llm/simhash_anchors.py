@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluwatch.llm.columns import set_aside
 from fluwatch.llm.components import connected_components
-from fluwatch.session import freeze
+from fluwatch.session import freeze, new_run_dir
 
 SMALL_GROUP = 16
 HASHES_AT_ONCE = 1 << 16
@@ -159,9 +160,11 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
 
     Of rows that share both id and fingerprint one stays, whichever comes first.
     """
-    marked = add_fingerprint(docs, shingle, "_print")
+    path = new_run_dir(docs.sparkSession, "fingerprints")  # written, so that each is computed once
+    add_fingerprint(set_aside(docs), shingle, "_print").write.parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
     prints = freeze(marked.select("doc_id", F.col("_print").alias("fingerprint")))
     first = prints.join(component_ids(prints, max_bits), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
     chosen = first.groupBy("root").agg(F.min("component_id").alias("_first"), F.min("fingerprint").alias("_chosen"))
     return (marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_print") == F.col("_chosen")))
-            .dropDuplicates(["doc_id", "_print"]).select(*docs.columns))
+            .dropDuplicates(["doc_id", "_print"]).select("_row.*"))

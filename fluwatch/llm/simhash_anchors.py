@@ -161,7 +161,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
     Of rows that share both id and fingerprint one stays, whichever comes first.
     """
     path = new_run_dir(docs.sparkSession, "fingerprints")  # written, so that each is computed once
-    add_fingerprint(set_aside(docs), shingle, "_print").write.parquet(path)
+    add_fingerprint(set_aside(docs), shingle, "_print").drop("text").write.parquet(path)
     marked = docs.sparkSession.read.parquet(path)
     prints = freeze(marked.select("doc_id", F.col("_print").alias("fingerprint")))
     first = prints.join(component_ids(prints, max_bits), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))

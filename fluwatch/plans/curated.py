@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import forecast, reports
+from ..operators import forecast, reports, signals
 from ..operators.curate import curate_flu, curate_hospital
 from ..schemas import FLU_SOURCE, HOSPITAL_SOURCE
 from ..session import freeze
@@ -74,3 +74,23 @@ def flu_season_peaks(spark: SparkSession, root: str) -> DataFrame:
 def flu_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Weighted ILI of the next four weeks per state, and a year of past forecasts to judge them by."""
     return forecast.forecast_wili(freeze(curated_flu(spark, root)))
+
+
+def flu_outbreaks(spark: SparkSession, root: str) -> DataFrame:
+    """When each state's weighted ILI ran above its off-season baseline."""
+    return signals.flu_outbreaks(curated_flu(spark, root))
+
+
+def hospital_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Bed counts that stray far from the state's own level around that day."""
+    return signals.hospital_outliers(curated_hospital(spark, root))
+
+
+def flu_hospital_lead(spark: SparkSession, root: str) -> DataFrame:
+    """How a state's flu activity goes with its hospital load up to eight weeks later."""
+    return signals.flu_hospital_lead(curated_flu(spark, root), hospital_weekly_rollup(spark, root))
+
+
+def flu_age_burden(spark: SparkSession, root: str) -> DataFrame:
+    """ILI cases per age group, state and season."""
+    return signals.flu_age_burden(latest_lines(FeedTables(spark, root), FLU_SOURCE))

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,8 +175,18 @@ class PlannedLoad:
     stg_hospital_path: str
 
 
-def plan_load(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame, load_id: str | None = None) -> PlannedLoad:
-    """Stage, extend the dimensions and build the facts, without touching the tables."""
+def plan_load(
+    wh: Warehouse,
+    curated_flu: DataFrame,
+    curated_hospital: DataFrame,
+    load_id: str | None = None,
+    shape: Callable[[str, DataFrame], DataFrame] = lambda table, rows: rows,
+) -> PlannedLoad:
+    """Stage, extend the dimensions and build the facts, without touching the tables.
+
+    ``shape`` turns the fact rows built from staging into the rows of the
+    table's next version; a full reload takes them as they are.
+    """
     load_id = load_id or uuid.uuid4().hex[:12]
     work = wh.folder("_loads", load_id)
     stg_flu_path = wh.folder("staging", "stg_flu_weekly", f"load={load_id}")
@@ -192,10 +203,12 @@ def plan_load(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame
     flu_path = wh.folder("facts", "fact_flu_weekly", f"load={load_id}")
     hospital_path = wh.folder("facts", "fact_hospital_daily", f"load={load_id}")
     fact_flu = _freeze(
-        W.build_fact_flu(stg_flu, dim_date, dim_location, dim_source).sortWithinPartitions("date_id"), flu_path
+        shape(wh.fact_flu, W.build_fact_flu(stg_flu, dim_date, dim_location, dim_source)).sortWithinPartitions("date_id"),
+        flu_path,
     )
     fact_hospital = _freeze(
-        W.build_fact_hospital(stg_hospital, dim_date, dim_location, dim_source).sortWithinPartitions("date_id"),
+        shape(wh.fact_hospital, W.build_fact_hospital(stg_hospital, dim_date, dim_location, dim_source))
+        .sortWithinPartitions("date_id"),
         hospital_path,
     )
     return PlannedLoad(
@@ -308,13 +321,18 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFram
     return spark.createDataFrame(counts, "object string, n_rows bigint")
 
 
+def require_valid(plan: PlannedLoad) -> None:
+    """Stop a planned load that breaks a warehouse rule."""
+    violations = [(r.table_name, r.rule, r.n_violations) for r in check_planned(plan).collect()]
+    if any(n for _, _, n in violations):
+        raise ConstraintViolation(violations)
+
+
 def refresh(wh: Warehouse, curated_flu: DataFrame, curated_hospital: DataFrame) -> list[tuple[str, int]]:
     """The full reload; returns the row count of every warehouse object."""
     create_warehouse(wh)
     plan = plan_load(wh, curated_flu, curated_hospital)
-    violations = [(r.table_name, r.rule, r.n_violations) for r in check_planned(plan).collect()]
-    if any(n for _, _, n in violations):
-        raise ConstraintViolation(violations)
+    require_valid(plan)
     # A view shows its fact joined to checked keys, so it is empty only if the fact is.
     for view, fact in ((wh.view_flu, plan.fact_flu), (wh.view_hospital, plan.fact_hospital)):
         if fact.isEmpty():

@@ -1,11 +1,10 @@
 """Bringing a loaded warehouse up to new snapshots by their differences.
 
-Every feed is sent whole each week, but few of its figures change.  This load
-compares the fact rows of the new snapshot with those in the warehouse and
-keeps every row that is equal, id included.  Only the differences go through
-a join on the keys; the other rows are copied into the table's next version,
-which a reader sees whole or not at all.  A load that stopped halfway is
-completed by running it again, since it then finds the remaining differences.
+Every feed is sent whole each week.  This load compares the fact rows of the
+new snapshot with those in the warehouse and keeps every row that is equal, id
+included.  Kept and changed rows together are written as the table's next
+version, which a reader sees whole or not at all.  A load that stopped halfway
+is completed by running it again, since it then finds the remaining differences.
 """
 
 from __future__ import annotations

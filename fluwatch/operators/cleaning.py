@@ -187,11 +187,10 @@ def hospital_key_valid() -> Column:
 def sort_series(df: DataFrame, date_column: str, with_position: bool = False) -> DataFrame:
     """Order a curated series by state, then date (both ascending).
 
-    With ``with_position`` a 1-based ``position`` column numbers the rows in
-    that order, computed per state so no single task holds the whole table.
+    With ``with_position`` a 1-based ``position`` column numbers the rows in that order.
     """
     if with_position:
         from .ordering import with_series_position
 
-        df = with_series_position(df, "state", date_column)
+        return with_series_position(df, "state", date_column)
     return df.orderBy(F.col("state").asc(), F.col(date_column).asc())

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import warehouse as W
+from ..operators.cleaning import conform_flu, conform_hospital, flu_key_valid, hospital_key_valid
 from ..session import freeze, new_run_dir
 from ..sources.csv_feeds import scan_curated_csv
+from ..sources.snapshots import latest_lines
 from ..sources.tables import FeedTables
 from .curated import curated_flu, curated_hospital
 from .validation import raise_on_findings, validate_exports
@@ -35,10 +37,29 @@ def _prior(spark: SparkSession, root: str):
 
 
 def _stages(spark: SparkSession, root: str):
-    """Both staging tables, frozen so the dimension and fact steps reuse them."""
+    """Both staging tables, frozen because every check reads them."""
     return freeze(W.staging_flu(curated_flu(spark, root))), freeze(W.staging_hospital(curated_hospital(spark, root)))
 
 
+def _seen(lines: DataFrame, kept: Column, *columns: str) -> DataFrame:
+    """Distinct ``columns`` of the lines whose key curation keeps, a list as short as the dimension."""
+    return lines.groupBy(*columns).agg(F.max(kept).alias("_kept")).filter("_kept").select(*columns)
+
+
+def _new_locations(spark: SparkSession, root: str, known: DataFrame) -> DataFrame:
+    t = FeedTables(spark, root)
+    flu = _seen(conform_flu(latest_lines(t, S.FLU_SOURCE)), flu_key_valid(), "state")
+    hospital = _seen(conform_hospital(latest_lines(t, S.HOSPITAL_SOURCE)), hospital_key_valid(), "state")
+    return W.new_locations(known, flu, hospital)
+
+
+def _new_dates(spark: SparkSession, root: str, known: DataFrame) -> DataFrame:
+    t = FeedTables(spark, root)
+    flu = _seen(conform_flu(latest_lines(t, S.FLU_SOURCE)), flu_key_valid(), "week_ending", "epiweek")
+    hospital = _seen(conform_hospital(latest_lines(t, S.HOSPITAL_SOURCE)), hospital_key_valid(), "report_date")
+    return W.new_dates(known, flu, hospital)
+
+
 def _fail_long_codes(df: DataFrame, column: str) -> DataFrame:
     too_long = F.length(column) > S.STATE_CODE_MAX
     msg = F.concat(F.lit(f"{column} longer than {S.STATE_CODE_MAX} characters: "), F.col(column))
@@ -48,48 +69,44 @@ def _fail_long_codes(df: DataFrame, column: str) -> DataFrame:
 def upsert_dim_location(spark: SparkSession, root: str) -> DataFrame:
     """The location dimension after adding the new states of both stages."""
     loc, _ = _prior(spark, root)
-    stg_flu, stg_hospital = _stages(spark, root)
-    new = _fail_long_codes(W.new_locations(loc, stg_flu, stg_hospital), "state_code")
-    return W.union_dimension(loc, new)
+    return W.union_dimension(loc, _fail_long_codes(_new_locations(spark, root, loc), "state_code"))
 
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """The ids given to new location codes."""
     loc, _ = _prior(spark, root)
-    stg_flu, stg_hospital = _stages(spark, root)
-    return W.new_locations(loc, stg_flu, stg_hospital).select("state_code", "location_id")
+    return _new_locations(spark, root, loc).select("state_code", "location_id")
 
 
 def upsert_dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The date dimension after adding newly observed dates."""
     _, dates = _prior(spark, root)
-    stg_flu, stg_hospital = _stages(spark, root)
-    return W.union_dimension(dates, W.new_dates(dates, stg_flu, stg_hospital))
+    return W.union_dimension(dates, _new_dates(spark, root, dates))
 
 
 def _dimensions(spark: SparkSession, root: str):
     loc, dates = _prior(spark, root)
-    stg_flu, stg_hospital = _stages(spark, root)
     source = W.empty(spark, S.DIM_SOURCE)
     dim_source = W.union_dimension(source, freeze(W.seed_dim_source(source)))
-    dim_location = W.union_dimension(loc, freeze(W.new_locations(loc, stg_flu, stg_hospital)))
-    dim_date = W.union_dimension(dates, freeze(W.new_dates(dates, stg_flu, stg_hospital)))
-    return stg_flu, stg_hospital, dim_source, dim_location, dim_date
+    dim_location = W.union_dimension(loc, freeze(_new_locations(spark, root, loc)))
+    dim_date = W.union_dimension(dates, freeze(_new_dates(spark, root, dates)))
+    return dim_source, dim_location, dim_date
 
 
 def build_fact_flu(spark: SparkSession, root: str) -> DataFrame:
-    stg_flu, _, dim_source, dim_location, dim_date = _dimensions(spark, root)
-    return W.build_fact_flu(stg_flu, dim_date, dim_location, dim_source)
+    dim_source, dim_location, dim_date = _dimensions(spark, root)
+    return W.build_fact_flu(W.staging_flu(curated_flu(spark, root)), dim_date, dim_location, dim_source)
 
 
 def build_fact_hospital(spark: SparkSession, root: str) -> DataFrame:
-    _, stg_hospital, dim_source, dim_location, dim_date = _dimensions(spark, root)
-    return W.build_fact_hospital(stg_hospital, dim_date, dim_location, dim_source)
+    dim_source, dim_location, dim_date = _dimensions(spark, root)
+    return W.build_fact_hospital(W.staging_hospital(curated_hospital(spark, root)), dim_date, dim_location, dim_source)
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Rule violations of the staging, dimension and fact rows a load would write."""
-    stg_flu, stg_hospital, dim_source, dim_location, dim_date = _dimensions(spark, root)
+    stg_flu, stg_hospital = _stages(spark, root)
+    dim_source, dim_location, dim_date = _dimensions(spark, root)
     fact_flu = freeze(W.build_fact_flu(stg_flu, dim_date, dim_location, dim_source))
     fact_hospital = freeze(W.build_fact_hospital(stg_hospital, dim_date, dim_location, dim_source))
     return W.check_constraints(stg_flu, stg_hospital, dim_source, dim_location, dim_date, fact_flu, fact_hospital)

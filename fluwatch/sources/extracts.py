@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parse_day, strip_ws
 from ..operators.cleaning import epiweek_code
+from ..session import freeze
 
 # Request defaults of the flu feed: regions and epiweek range.
 DEFAULT_FLU_REGIONS = ["ca", "ny", "tx", "il", "fl"]
@@ -42,12 +43,21 @@ def select_flu_extract(
 
 
 def select_recent_hospital(lines: DataFrame, limit: int = DEFAULT_HOSPITAL_LIMIT) -> DataFrame:
-    """The newest ``limit`` lines by day (unparseable last), then state, then seq.
+    """The newest ``limit`` lines by day (unparseable last), then state, then seq, in that order.
 
-    Planned as a top-k: each task keeps its own best ``limit`` lines and only
-    those are merged, so the full snapshot is never sorted.  The day is
-    parsed once into a column; the top-k compares rows many times.
+    Counting lines per day finds the day at which the limit is reached.  Newer days
+    are kept whole, and only the lines of that one day are ranked.
     """
     keyed = lines.withColumn("_day", parse_day("date"))
-    top = keyed.orderBy(F.col("_day").desc_nulls_last(), F.col("state").asc_nulls_last(), F.col("seq").asc())
-    return top.limit(limit).drop("_day")
+    newer_days = Window.orderBy(F.col("_day").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    days = keyed.groupBy("_day").count().withColumn("_newer", F.coalesce(F.sum("count").over(newer_days), F.lit(0)))
+    cut = days.filter(F.col("_newer") < limit).orderBy(F.col("_newer").desc()).first()
+    if cut is None:
+        return lines.limit(0)
+    within = [F.col("state").asc_nulls_last(), F.col("seq").asc()]
+    newer = F.col("_day").isNotNull() if cut["_day"] is None else F.col("_day") > F.lit(cut["_day"])
+    last = keyed.filter(F.col("_day").eqNullSafe(F.lit(cut["_day"]).cast("date")))
+    if cut["_newer"] + cut["count"] > limit:
+        last = last.orderBy(*within).limit(limit - cut["_newer"])
+    kept = freeze(keyed.filter(newer).unionByName(last))
+    return kept.orderBy(F.col("_day").desc_nulls_last(), *within).drop("_day")

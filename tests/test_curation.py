@@ -89,6 +89,20 @@ def test_sort_series_positions(spark):
     assert [s for _, s, _ in out] == ["AK", "CA", "CA", "NY"]
     numbered = with_series_position(df.repartition(3), "state", "report_date")
     assert sorted(r.position for r in numbered.collect()) == [1, 2, 3, 4]
+    assert with_series_position(df.limit(0), "state", "report_date").count() == 0
+
+
+def test_positions_of_one_long_series_over_many_tasks(spark):
+    days = spark.range(5000).selectExpr("'KX' AS state", "date_add(DATE'2000-01-01', CAST((id * 7) % 5000 AS INT)) AS report_date")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # so small a table would end in one task
+    try:
+        numbered = with_series_position(days, "state", "report_date")
+    finally:
+        spark.conf.set(merging, "true")
+    assert numbered.rdd.getNumPartitions() > 1
+    got = [(r.position, r.report_date) for r in numbered.collect()]
+    assert got == [(i + 1, dt.date(2000, 1, 1) + dt.timedelta(i)) for i in range(5000)]
 
 
 def test_conform_keeps_null_keys(spark):

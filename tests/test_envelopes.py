@@ -80,10 +80,37 @@ def test_select_recent_hospital(spark):
     assert got == [5, 2, 1, 3]
 
 
-def test_constants_and_half_surrogates_are_not_json():
+def test_what_is_not_one_json_object(spark):
     # Payloads made up for this test.
-    from fluwatch.sources.envelopes import UNPARSEABLE, _decode
-
-    for value in ("NaN", "-Infinity", '"\\ud800"'):
-        assert _decode(f'{{"result":1,"epidata":[{{"wili":{value}}}]}}') == (None, UNPARSEABLE)
-    assert _decode('{"result":1,"epidata":[{"region":"\\ud83d\\ude00"}]}')[1] is None
+    good = '{"result":1,"epidata":[{"region":"ca"}]}'
+    wili = '{"result":1,"epidata":[{"wili":%s}]}'
+    bad = [
+        None, "", "null", '"text"', "[" * 200_000, good + " and more", good + ',"x":1', f"{good},{good}",
+        wili % "NaN", wili % "-Infinity", wili % '"\\ud800"', wili % '"\\ude00\\ud83d"', wili % '"a\nb"', wili % '"\x1e"',
+    ]
+    fine = [good, good.replace(",", ",\n"), wili % '"\\ud83d\\ude00"', wili % '"\\\\ud800"']
+    rows = spark.createDataFrame(list(enumerate(bad + fine)), "response_id long, payload string")
+    got = {r.response_id: r.error for r in envelopes.judge_responses(rows).collect()}
+    assert got == {i: envelopes.UNPARSEABLE if i < len(bad) else None for i in range(len(bad + fine))}
+    texts = {r.response_id - len(bad): r.wili for r in envelopes.envelope_records(rows).collect()}
+    assert texts == {0: None, 1: None, 2: "\U0001f600", 3: "\\ud800"}
+
+
+def test_result_must_be_the_number_one(spark):
+    results = {"1": None, "1.0": None, "1e0": None}
+    results |= dict.fromkeys(['"1"', "true", "null", "[1]", "2", "1.00000000000000000001", "1e99"], envelopes.BAD_RESULT)
+    rows = [(i, f'{{"result":{r},"epidata":[{{}}]}}') for i, r in enumerate(results)]
+    got = envelopes.judge_responses(spark.createDataFrame(rows, "response_id long, payload string")).collect()
+    assert {r.response_id: r.error for r in got} == dict(enumerate(results.values()))
+
+
+def test_recent_hospital_ranks_only_the_last_day(spark):
+    dates = ["2024-01-03", "2024-01-02", "2024-01-02T00:00:00.000", "2024-01-01", "bad", None]
+    rows = [{"seq": i, "state": "ab"[i % 2], "date": d} for i, d in enumerate(dates * 2)]
+    day = {d: d[:10] if d and d != "bad" else "" for d in dates}
+    order = sorted(rows, key=lambda r: (r["state"], r["seq"]))
+    order.sort(key=lambda r: day[r["date"]], reverse=True)
+    for limit in (0, 1, 2, 4, 7, 8, 9, 12, 50):
+        got = [r.seq for r in select_recent_hospital(hospital(spark, rows), limit).collect()]
+        assert got == [r["seq"] for r in order[:limit]]
+    assert select_recent_hospital(hospital(spark, []), 5).count() == 0

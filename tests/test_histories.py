@@ -9,7 +9,6 @@ from fluwatch.operators.reports import season_peaks
 from fluwatch.operators.revision_history import flu_revision_history
 from fluwatch.plans.curated import curated_flu
 from fluwatch.session import freeze
-from fluwatch.sources.envelopes import _decode
 
 from conftest import data_dir
 from feeds import day, flu, register, stamp_time
@@ -79,10 +78,3 @@ def test_forecast_of_a_state_without_earlier_years(spark):
     got = {(r.state, str(r.week_ending)): r.forecast_wili_pct for r in forecast_wili(spark.createDataFrame(weeks, schema)).collect()}
     assert got["CA", "2025-01-04"] is None and got["CA", "2025-02-01"] == 2.0 and got["CA", "2025-03-01"] == 4.0 and got["NY", "2025-03-01"] is None
     assert forecast_wili(spark.createDataFrame([], schema)).count() == 0
-
-
-def test_odd_payloads_are_reported_and_not_fatal():
-    # Payloads made up for this test.
-    assert _decode("[" * 200_000) == (None, "unparseable")
-    assert _decode('{"result":1.00000000000000000001,"epidata":[{}]}')[1] == "bad_result"
-    assert _decode('{"result":1.0,"epidata":[{}]}')[1] is None

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -155,8 +156,11 @@ def _shared_or_null(df: DataFrame, table: str, rule: str, columns: Sequence[str]
     return _violations(table, rule, grouped.agg(F.coalesce(F.sum(bad), F.lit(0)).alias("n")))
 
 
-def _count_if(df: DataFrame, table: str, rule: str, cond) -> DataFrame:
-    return _violations(table, rule, df.agg(F.count_if(cond).alias("n")))
+def _count_broken(df: DataFrame, table: str, **rules: Column) -> DataFrame:
+    """How many rows break each of ``rules``, counted in one pass."""
+    counts = df.agg(*[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    each = [F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("n_violations")) for rule in rules]
+    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*each)))
 
 
 def _fact_checks(fact: DataFrame, table: str, id_column: str, dims: dict[str, DataFrame]) -> list[DataFrame]:
@@ -164,7 +168,6 @@ def _fact_checks(fact: DataFrame, table: str, id_column: str, dims: dict[str, Da
     out = [
         _shared_or_null(fact, table, "primary_key", [id_column], True),
         _shared_or_null(fact, table, "unique", fks, False),
-        _count_if(fact, table, "not_null", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in fks])),
     ]
     # A row breaks the foreign-key rule when any of its keys has no
     # dimension row; each dimension is joined once as a marker.
@@ -174,8 +177,8 @@ def _fact_checks(fact: DataFrame, table: str, id_column: str, dims: dict[str, Da
         marker = dim.select(col).distinct().withColumn(f"_has_{col}", F.lit(True))
         marked = marked.join(marker, col, "left")
         misses.append(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull())
-    orphans = marked.agg(F.count_if(reduce(lambda a, b: a | b, misses)).alias("n"))
-    return out + [_violations(table, "foreign_key", orphans)]
+    no_key = [F.col(c).isNull() for c in fks]
+    return out + [_count_broken(marked, table, not_null=reduce(or_, no_key), foreign_key=reduce(or_, misses))]
 
 
 def check_constraints(
@@ -192,21 +195,22 @@ def check_constraints(
     parts = [
         _shared_or_null(dim_source, "dim_source", "primary_key", ["source_id"], True),
         _shared_or_null(dim_source, "dim_source", "unique", ["source_code"], False),
-        _count_if(dim_source, "dim_source", "not_null", F.col("source_code").isNull() | F.col("source_name").isNull()),
-        _count_if(
-            dim_source, "dim_source", "length",
-            F.coalesce(F.length("source_code") > S.SOURCE_CODE_MAX, F.lit(False))
+        _count_broken(
+            dim_source, "dim_source",
+            not_null=F.col("source_code").isNull() | F.col("source_name").isNull(),
+            length=F.coalesce(F.length("source_code") > S.SOURCE_CODE_MAX, F.lit(False))
             | F.coalesce(F.length("source_name") > S.SOURCE_NAME_MAX, F.lit(False)),
         ),
         _shared_or_null(dim_location, "dim_location", "primary_key", ["location_id"], True),
         _shared_or_null(dim_location, "dim_location", "unique", ["state_code"], False),
-        _count_if(dim_location, "dim_location", "not_null", F.col("state_code").isNull()),
-        _count_if(dim_location, "dim_location", "length", long_state(F.col("state_code"))),
+        _count_broken(
+            dim_location, "dim_location", not_null=F.col("state_code").isNull(), length=long_state(F.col("state_code"))
+        ),
         _shared_or_null(dim_date, "dim_date", "primary_key", ["date_id"], True),
         _shared_or_null(dim_date, "dim_date", "unique", ["full_date"], False),
-        _count_if(dim_date, "dim_date", "not_null", F.col("full_date").isNull()),
-        _count_if(stg_flu, "stg_flu_weekly", "length", long_state(F.col("state"))),
-        _count_if(stg_hospital, "stg_hospital_daily", "length", long_state(F.col("state"))),
+        _count_broken(dim_date, "dim_date", not_null=F.col("full_date").isNull()),
+        _count_broken(stg_flu, "stg_flu_weekly", length=long_state(F.col("state"))),
+        _count_broken(stg_hospital, "stg_hospital_daily", length=long_state(F.col("state"))),
     ]
     parts += _fact_checks(fact_flu, "fact_flu_weekly", "flu_fact_id", dims)
     parts += _fact_checks(fact_hospital, "fact_hospital_daily", "hospital_fact_id", dims)

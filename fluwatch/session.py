@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall-clock dates, adaptive execution (it
 # coalesces small shuffles and splits skewed join partitions at run time),
-# and Arrow batches small enough for the up-to-400 kB flu API payloads.
+# and Arrow batches small enough for long texts.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -11,6 +11,8 @@ with a smaller id.  Texts are never compared pairwise:
    runs is sent on, so that a passage that many documents share stays small.
 3. Where one gram has different runs (the edges of repeats), their bytes are fetched, and
    a suffix array finds strings with a common prefix of ``length`` bytes.
+4. A common gram may have more different runs than fit in a task's memory.  Their strings are
+   dealt out one by one, by hash, and the least id of each string decides.
 
 Texts count as UTF-8 bytes, null as empty.  Null ids come after all others.  Rows that share
 an id do not remove each other's text.
@@ -26,16 +28,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fluwatch.llm.rolling import span_hashes
 from fluwatch.llm.suffixes import suffix_array
 from fluwatch.session import new_run_dir
 
 GRAM = 16
 BLOCK_BYTES = 2_000_000
+CROWD_BYTES = 500_000  # from here on, the runs of one gram are compared string by string
+RUN_CHARS, FETCH_CHARS = 32_000_000, 4_000_000  # text taken at once
 LAST_ID = (1 << 63) - 1
 PLACE_BITS = 40  # a place in a text; the bits above tell texts with one id apart
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 RUN = "gram long, run long, doc long, place long, n int, known boolean"
 MARK = "doc long, place long, n int"
+EDGE = "gram long, doc long, place long, n int, data binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -76,8 +82,17 @@ def find_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return least[starts].view(np.int64), runs.view(np.int64), starts, sizes
 
 
-def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _pieces(batches: Iterator[pd.DataFrame], chars: int) -> Iterator[pd.DataFrame]:
+    """Rows in pieces of about ``chars`` characters of text, so that long texts need no more memory."""
     for batch in batches:
+        piece = batch["text"].str.len().fillna(0).cumsum().to_numpy() // chars
+        cuts = np.flatnonzero(np.diff(piece)) + 1
+        for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(batch)]):
+            yield batch.iloc[a:b]
+
+
+def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    for batch in _pieces(batches, RUN_CHARS):
         parts = []
         for doc, text in zip(batch["doc"], batch["text"]):
             data = (text or "").encode()
@@ -106,17 +121,29 @@ def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame
 
 
 def _fetch(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Bytes of the runs that are asked for in ``wanted``."""
-    for batch in batches:
-        out = []
+    """Bytes of the runs that are asked for in ``wanted``; of crowded ones, the hash of each string instead."""
+    for batch in _pieces(batches, FETCH_CHARS):
+        out, strings = [], []
         for doc, text, wanted in zip(batch["doc"], batch["text"], batch["wanted"]):
             data = (text or "").encode()
-            tag = text_tag(data)
+            tag, hashes = text_tag(data), None
             for w in wanted:
-                at = w["place"] - tag
-                if 0 <= at < 1 << PLACE_BITS:
-                    out.append((w["gram"], doc, w["place"], data[at : at + w["n"] + length - 1]))
-        yield pd.DataFrame(out, columns=["gram", "doc", "place", "data"])
+                at, n = w["place"] - tag, w["n"]
+                if not 0 <= at < 1 << PLACE_BITS:
+                    continue
+                if not w["crowded"]:
+                    out.append((w["gram"], doc, w["place"], n, data[at : at + n + length - 1]))
+                    continue
+                if hashes is None:
+                    places = np.arange(len(data) - length + 1)
+                    hashes = span_hashes(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), places, places + length).view(np.int64)
+                own = hashes[at : at + n]
+                new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+                strings.append(np.stack([own[new], np.full(len(new), doc), w["place"] + new, np.diff(np.r_[new, n])]))
+        yield pd.DataFrame(out, columns=["gram", "doc", "place", "n", "data"])
+        if strings:
+            gram, doc, place, n = np.concatenate(strings, axis=1)
+            yield pd.DataFrame({"gram": gram, "doc": doc, "place": place, "n": n.astype("int32"), "data": None})
 
 
 def _mark_block(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -143,10 +170,19 @@ def _mark_block(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 
 
 def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Suffix arrays over blocks of whole grams; rows come sorted by gram."""
+    """Suffix arrays over blocks of whole grams, then single strings; both come sorted by gram and id."""
     held: list[pd.DataFrame] = []
     size = 0
+    string, least = None, 0  # the last single string, and the least id that has it
     for batch in batches:
+        single = batch["data"].isna().to_numpy()
+        if single.any():
+            gram, doc = (batch[c].to_numpy()[single] for c in ("gram", "doc"))
+            new = np.r_[gram[0] != string, gram[1:] != gram[:-1]]
+            first = np.r_[least, doc[new]][np.cumsum(new)]
+            string, least = gram[-1], first[-1]
+            yield batch.loc[single, ["doc", "place", "n"]][doc > first]
+            batch = batch[~single]
         if not len(batch):
             continue
         last = (batch["gram"] == batch["gram"].iloc[-1]).to_numpy()
@@ -160,21 +196,31 @@ def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
         yield _mark_block(pd.concat(held), length)
 
 
-def find_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, place, n) of repeated strings; ``docs`` has ``doc`` and ``text``."""
-    runs = docs.mapInPandas(lambda b: _runs(b, length), RUN)
+def _judge(docs: DataFrame, length: int) -> DataFrame:
+    """(doc, place, n) of the runs that repeat, and of those still to compare with their ``gram``; ``crowded`` if it has many."""
+    # Dealt out once, for both windows.
+    runs = docs.mapInPandas(lambda b: _runs(b, length), RUN).repartition("gram", "known")
     by_gram, by_run = Window.partitionBy("gram", "known"), Window.partitionBy("gram", "known", "run")
-    judged = runs.withColumns({
-        "varied": (F.min("run").over(by_gram) != F.max("run").over(by_gram)) & (F.min("doc").over(by_gram) != F.max("doc").over(by_gram)),
-    }).withColumn("first", F.min("doc").over(by_run))
     repeated = F.col("known") | (F.col("doc") > F.col("first"))
+    judged = runs.withColumn("first", F.min("doc").over(by_run)).withColumns({
+        "varied": (F.min("run").over(by_gram) != F.max("run").over(by_gram)) & (F.min("doc").over(by_gram) != F.max("doc").over(by_gram)),
+        "crowded": F.sum(F.when(~repeated, F.col("n") + (length - 1.0))).over(by_gram) > CROWD_BYTES,
+    })
+    return judged.filter(repeated | F.col("varied")).select("doc", "place", "n", F.when(~repeated, F.col("gram")).alias("gram"), "crowded")
+
+
+def _edges(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+    """What is to be compared (EDGE): runs by gram with their bytes, and single strings by hash without."""
+    wanted = marks.filter("gram IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("gram", "place", "n", "crowded")).alias("wanted"))
+    return docs.join(wanted, "doc").mapInPandas(lambda b: _fetch(b, length), EDGE)
+
+
+def find_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """(doc, place, n) of repeated strings; ``docs`` has ``doc`` and ``text``."""
     path = new_run_dir(docs.sparkSession, "repeats")
-    judged.filter(repeated | F.col("varied")).select(
-        "doc", "place", "n", F.when(~repeated, F.col("gram")).alias("gram")).write.parquet(path)
+    _judge(docs, length).write.parquet(path)
     marks = docs.sparkSession.read.parquet(path)
-    wanted = marks.filter("gram IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("gram", "place", "n")).alias("wanted"))
-    edges = docs.join(wanted, "doc").mapInPandas(lambda b: _fetch(b, length), "gram long, doc long, place long, data binary")
-    edges = edges.repartition("gram").sortWithinPartitions("gram")
+    edges = _edges(docs, marks, length).repartition("gram").sortWithinPartitions(F.col("data").isNull(), "gram", "doc")
     return marks.filter("gram IS NULL").select("doc", "place", "n").unionByName(edges.mapInPandas(lambda b: _compare(b, length), MARK))
 
 

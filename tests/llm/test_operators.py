@@ -212,6 +212,26 @@ def test_repeated_spans_match_brute_force(spark):
         assert (r.n_removed, r.n_spans) == (len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_runs_of_a_common_gram_are_compared_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CROWD_BYTES", 600)
+    rng = random.Random(8)
+    ends = ["".join(rng.choice("abcdefgh ") for _ in range(40)) for _ in range(12)]
+    docs = [(i, f"{rng.choice(ends)}a phrase that all texts have{rng.choice(ends)}{'-' * rng.randrange(90)}") for i in range(150)]
+    first, data = {}, {i: t.encode() for i, t in docs}
+    for i in sorted(data):
+        for k in range(len(data[i]) - 49):
+            first.setdefault(data[i][k : k + 50], i)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    keyed = frame.withColumnRenamed("doc_id", "doc")
+    edges = repeated_spans._edges(keyed, repeated_spans._judge(keyed, 50), 50)
+    assert edges.filter("data IS NULL").count() > 0
+    assert edges.groupBy("gram").agg(F.sum(F.length("data")).alias("size")).filter("size > 600").count() == 0
+    for r in repeated_spans.remove_repeats(frame).collect():
+        text = data[r.doc_id]
+        gone = {k + j for k in range(len(text) - 49) if first[text[k : k + 50]] < r.doc_id for j in range(50)}
+        assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in gone)
+
+
 def test_leaks_are_found_when_reworded(spark):
     rng = random.Random(3)
     words = ["".join(rng.choice("aeioubdklmnrst") for _ in range(rng.randint(3, 8))) for _ in range(3000)]

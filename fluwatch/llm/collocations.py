@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fluwatch.llm.rolling import SPACE, sorted_groups, span_hashes, word_bounds
-from fluwatch.session import new_run_dir
+from fluwatch.session import new_run_dir, session_setting
 
 CHUNK_BYTES = 6_000_000
 HASHED_BYTES = 1_000_000  # at once
 BUCKET_BYTES = 8_000_000  # text for each range of fingerprints
+BATCH_BYTES = 4_000_000  # of packed texts and counts that a task's Python holds besides what it works on
 PLACE_BITS = 21  # places that are sorted at once, beside fingerprints of the other bits
 BREAK = 10
 # Lower case for A-Z, one byte for everything that ends a piece, spaces for tabs.
@@ -173,6 +174,28 @@ def _unpack(blob: bytes, n: int) -> np.ndarray:
     return np.concatenate([np.cumsum(table[:1], axis=1, dtype=np.uint64), table[1:]])
 
 
+def frequent_spots(batches: Iterator[pd.DataFrame], min_count: int) -> Iterator[pd.DataFrame]:
+    """Pointers (SPOT) to the sequences of each chunk whose fingerprints reach ``min_count``, from rows sorted by bucket."""
+    for group in sorted_groups(batches, ["bucket"]):
+        ends, out = np.cumsum(group["n"].to_numpy()), []
+        starts = ends - group["n"].to_numpy()
+        key = np.empty(ends[-1], np.uint64)
+        n, place = np.empty((2, ends[-1]), np.uint32)
+        for a, b, blob in zip(starts, ends, group["blob"]):
+            key[a:b], n[a:b], place[a:b] = _unpack(blob, b - a)
+        order = np.argsort(key)
+        key = key[order]
+        heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        often = np.zeros(len(key), bool)
+        often[order] = np.repeat(np.add.reduceat(n[order], heads, dtype=np.int64) >= min_count, np.diff(np.r_[heads, len(key)]))
+        del key, order, heads
+        for a, b, words in zip(starts, ends, group["words"]):
+            spots = np.zeros(np.count_nonzero(often[a:b]), SPOT)
+            spots["place"], spots["words"], spots["n"] = place[a:b][often[a:b]], words, n[a:b][often[a:b]]
+            out.append(spots.tobytes())
+        yield pd.DataFrame({"chunk": group["chunk"].to_numpy(), "spots": out})
+
+
 def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """(lang, phrase, words, n) of word sequences that occur ``min_count`` times or more.
 
@@ -200,31 +223,16 @@ def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataF
                     rows = [(int(bucket[a]), chunk, n, b - a, _pack(table[:, a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
                     yield pd.DataFrame(rows, columns=["bucket", "chunk", "words", "n", "blob"])
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in sorted_groups(batches, ["bucket"]):
-            key, n, place = np.concatenate(list(map(_unpack, group["blob"], group["n"])), axis=1)
-            order = np.argsort(key)
-            key = key[order]
-            heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            often = np.zeros(len(key), bool)
-            often[order] = np.repeat(np.add.reduceat(n[order], heads) >= min_count, np.diff(np.r_[heads, len(key)]))
-            ends, out = np.cumsum(group["n"].to_numpy()), []
-            for a, b, words in zip(ends - group["n"].to_numpy(), ends, group["words"]):
-                spots = np.zeros(np.count_nonzero(often[a:b]), SPOT)
-                spots["place"], spots["words"], spots["n"] = place[a:b][often[a:b]], words, n[a:b][often[a:b]]
-                out.append(spots.tobytes())
-            yield pd.DataFrame({"chunk": group["chunk"].to_numpy(), "spots": out})
-
     def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 spots = np.frombuffer(b"".join(row["spots"]), SPOT)
-                text, parts, at = pa.decompress(row["data"], sum(row["sizes"]), "zstd", asbytes=True), [], 0
+                text, words, ends, at = pa.decompress(row["data"], sum(row["sizes"]), "zstd", asbytes=True), [], [], 0
                 for size in row["sizes"]:
-                    parts.append(_words(text[at : at + size]))
+                    words += _words(text[at : at + size])
+                    ends.append(len(words))
                     at += size
-                words = [w for p in parts for w in p]
-                lang = np.searchsorted(np.cumsum([len(p) for p in parts]), spots["place"], "right")
+                lang = np.searchsorted(ends, spots["place"], "right")
                 phrases = [b" ".join(words[a : a + n]) for a, n in zip(spots["place"].tolist(), spots["words"].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["langs"], pa.string()).take(pa.array(lang)), pa.array(phrases, pa.binary()).cast(pa.string()),
@@ -232,7 +240,7 @@ def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataF
                     ["lang", "phrase", "words", "n"])
 
     counted = chunks.mapInPandas(count, COUNTED)
-    spots = counted.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(add_up, "chunk long, spots binary")
+    spots = counted.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(lambda b: frequent_spots(b, min_count), "chunk long, spots binary")
     found = chunks.join(spots.groupBy("chunk").agg(F.collect_list("spots").alias("spots")), "chunk")
     phrases = found.mapInArrow(read_phrases, "lang string, phrase string, words int, n long")
     return phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
@@ -251,7 +259,8 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     contains it occurs at least ``share`` times as often.
     """
     path = new_run_dir(docs.sparkSession, "collocation_counts")
-    frequent_sequences(docs, max_words, min_count).write.parquet(path)
+    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        frequent_sequences(docs, max_words, min_count).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
     words = F.col("words")
     phrases = counts.filter("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.split("phrase", " ").alias("parts"))

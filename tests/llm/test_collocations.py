@@ -1,7 +1,9 @@
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fluwatch.llm import collocations
@@ -71,3 +73,17 @@ def test_counts_beyond_64_bits(spark):
 
 def test_empty_table(spark):
     assert find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_adding_up_takes_little_memory():
+    """Under 45 bytes for each sequence of a bucket, which itself has 24."""
+    rng, size = np.random.default_rng(1), 50_000
+    tables = [np.stack([np.sort(rng.integers(0, 100_000, size, np.uint64)), np.ones(size, np.uint64), np.arange(size, dtype=np.uint64)]) for _ in range(20)]
+    rows = pd.DataFrame({"bucket": 0, "chunk": range(20), "words": 1, "n": size, "blob": [collocations._pack(t) for t in tables]})
+    tracemalloc.start()
+    spots = next(collocations.frequent_spots(iter([rows]), 12))["spots"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found = np.bincount(np.concatenate([t[0] for t in tables]).astype(int))
+    assert sum(map(len, spots)) // collocations.SPOT.itemsize == found[found >= 12].sum()
+    assert peak < 45 * 20 * size, peak / 20 / size

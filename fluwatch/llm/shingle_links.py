@@ -204,16 +204,16 @@ def link_classes(texts: DataFrame, words: int, percent: int, cell_shingles: int)
     members = meetings.join(chosen, "class")
     cells = members.groupBy("center").agg(F.ceil(F.sum("n_shingles") / cell_shingles).cast("int").alias("cells"))
     placed = freeze(members.join(cells, "center").withColumn("cell", F.pmod(F.xxhash64("class"), F.col("cells")).cast("int")))
-    path = new_run_dir(texts.sparkSession, "shingle_texts")
-    texts.select("row", "text").join(chosen.select("row", "class"), "row").select("class", "text").write.parquet(path)
-    text_of = texts.sparkSession.read.parquet(path)
+    text_of = texts.select("row", "text")
 
     # The centre visits every cell of its group, which ties their components together.
     everywhere = F.when(F.col("class") == F.col("center"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array("cell"))
-    first = placed.select("center", "class", F.explode(everywhere).alias("cell")).join(text_of, "class")
+    first = placed.select("center", "class", "row", F.explode(everywhere).alias("cell")).join(text_of, "row")
     links = freeze(_compare(first, ["center", "cell"], words, percent))
 
     large = placed.filter("cells > 1")
+    if large.isEmpty():
+        return links
     roots = connected_components(links).withColumnRenamed("node", "class")
     rooted = large.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     main = rooted.groupBy("center", "root").count().groupBy("center").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
@@ -221,10 +221,10 @@ def link_classes(texts: DataFrame, words: int, percent: int, cell_shingles: int)
     outside = rooted.filter("root <> main")
     shares = outside.groupBy("center").agg(F.ceil(F.sum("n_shingles") / cell_shingles).cast("int").alias("shares"))
     every_cell = outside.join(shares, "center").select(
-        "center", "class", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), F.pmod(F.xxhash64("class", F.lit(1)), "shares").cast("int").alias("share"))
+        "center", "class", "row", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), F.pmod(F.xxhash64("class", F.lit(1)), "shares").cast("int").alias("share"))
     every_share = rooted.join(shares, "center").select(
-        "center", "class", "cell", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    second = every_cell.unionByName(every_share).distinct().join(text_of, "class")
+        "center", "class", "row", "cell", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    second = every_cell.unionByName(every_share).distinct().join(text_of, "row")
     return links.unionByName(_compare(second, ["center", "cell", "share"], words, percent))
 
 
@@ -244,7 +244,7 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80, cell_
 
     path = new_run_dir(docs.sparkSession, "shingle_classes")
     docs.select("doc_id", "text", measure("text").alias("m"), F.monotonically_increasing_id().alias("row")).select(
-        "doc_id", "text", "row", "m.*").write.parquet(path)
+        "doc_id", "text", "row", "m.*").write.option("compression", "zstd").parquet(path)
     rows = docs.sparkSession.read.parquet(path)
     links = link_classes(rows.filter("n_shingles > 0"), words, percent, cell_shingles)
     roots = connected_components(links).withColumnRenamed("node", "class")

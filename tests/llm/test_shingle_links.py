@@ -1,9 +1,11 @@
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from fluwatch.llm.shingle_links import link_sets, shingle_components
+from fluwatch.session import OUTPUT_DIR_CONF, session_setting
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -63,6 +65,13 @@ def test_long_texts_and_the_exact_limit(spark):
     assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3}
 
 
+def test_texts_are_stored_once(spark, rows, scratch_dir):
+    with session_setting(spark, OUTPUT_DIR_CONF, scratch_dir):
+        shingle_components(spark.createDataFrame(rows, SCHEMA)).collect()
+    stored = [spark.read.parquet(str(run)).columns for run in Path(scratch_dir).glob("*/run-*")]
+    assert sum("text" in columns for columns in stored) == 1
+
+
 def test_links_connect_what_is_connected():
     chain = [np.arange(i, i + 20) for i in range(0, 40, 2)]
     links = link_sets([*chain, np.arange(100, 120)], 80)

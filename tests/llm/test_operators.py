@@ -232,6 +232,23 @@ def test_runs_of_a_common_gram_are_compared_in_small_groups(spark, monkeypatch):
         assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in gone)
 
 
+def test_repeated_lines_in_many_texts_give_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CROWD_BYTES", 600)
+    docs = [(i, chr(97 + i % 20) * (i % 7) + "a line again. " * (40 + i) + str(i)) for i in range(60)]
+    first, data = {}, {i: t.encode() for i, t in docs}
+    for i in sorted(data):
+        for k in range(len(data[i]) - 49):
+            first.setdefault(data[i][k : k + 50], i)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    keyed = frame.withColumnRenamed("doc_id", "doc")
+    strings = repeated_spans._edges(keyed, repeated_spans._judge(keyed, 50), 50).filter("data IS NULL")
+    assert 0 < strings.count() < 100 * len(docs)  # of about 950 strings in each text
+    for r in repeated_spans.remove_repeats(frame).collect():
+        text = data[r.doc_id]
+        gone = {k + j for k in range(len(text) - 49) if first[text[k : k + 50]] < r.doc_id for j in range(50)}
+        assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in gone)
+
+
 def test_leaks_are_found_when_reworded(spark):
     rng = random.Random(3)
     words = ["".join(rng.choice("aeioubdklmnrst") for _ in range(rng.randint(3, 8))) for _ in range(3000)]

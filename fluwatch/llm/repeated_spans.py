@@ -13,8 +13,8 @@ with a smaller id.  Texts are never compared pairwise:
    a suffix array finds strings with a common prefix of ``length`` bytes.
 4. A common gram may have more different runs than fit in a task's memory.  Their strings are
    dealt out one by one, by hash, and the least id of each string decides.  Again each
-   batch sends on only the first of equal strings, and a string that a text has at equal
-   distances, as in a line that is repeated over and over, is one row.
+   batch sends on only the first of equal strings.  Where a text repeats a string so closely
+   that nothing is left between, as in a line said over and over, all of it is one row.
 
 Texts count as UTF-8 bytes, null as empty.  Null ids come after all others.  Rows that share
 an id do not remove each other's text.
@@ -42,9 +42,8 @@ LAST_ID = (1 << 63) - 1
 PLACE_BITS = 40  # a place in a text; the bits above tell texts with one id apart
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 RUN = "gram long, run long, doc long, place long, n int, known boolean"
-MARKED = ["doc", "place", "n", "times", "step"]  # n strings from place on, and again after each step
-MARK = "doc long, place long, n int, times int, step long"
-EDGE = f"gram long, {MARK}, data binary, known boolean"
+MARK = "doc long, place long, n int"
+EDGE = "gram long, doc long, place long, n int, data binary"  # n is negative for strings that are known to repeat
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -112,25 +111,20 @@ def _join(at: np.ndarray, doc: np.ndarray, place: np.ndarray, n: np.ndarray) ->
     return at[heads], np.add.reduceat(n[at], heads)
 
 
-def _single_strings(gram: np.ndarray, doc: np.ndarray, place: np.ndarray, n: np.ndarray) -> Iterator[pd.DataFrame]:
-    """EDGE rows of strings with the hash ``gram``, those of them apart that are known to repeat."""
+def _single_strings(gram: np.ndarray, doc: np.ndarray, place: np.ndarray, n: np.ndarray, length: int) -> pd.DataFrame:
+    """EDGE rows of strings with the hash ``gram``."""
     known = _repeats(doc, gram)
-    # The key of known repeats only spreads them.
     head, merged = _join(np.flatnonzero(known), doc, place, n)
-    yield pd.DataFrame({
-        "gram": doc[head], "doc": doc[head], "place": place[head], "n": merged.astype("int32"), "times": 1, "step": 1, "data": None, "known": True})
     order = np.flatnonzero(~known)
     order = order[np.lexsort((place[order], doc[order], gram[order]))]
-    gram, doc, place, n = gram[order], doc[order], place[order], n[order]
-    other = np.ones(len(order), bool)
-    other[1:] = np.any([k[1:] != k[:-1] for k in (gram, doc, n, place >> PLACE_BITS)], axis=0)
-    gap = np.diff(place, prepend=0)
-    starts = np.flatnonzero(other | np.r_[False, ~other[:-1] & (gap[1:] != gap[:-1])])
-    times = np.diff(np.r_[starts, len(order)])
-    step = np.where(times > 1, gap[np.minimum(starts + 1, len(order) - 1)], 1)
-    yield pd.DataFrame({
-        "gram": gram[starts], "doc": doc[starts], "place": place[starts], "n": n[starts].astype("int32"), "times": times.astype("int32"), "step": step,
-        "data": None, "known": False})
+    key, own, at, end = gram[order], doc[order], place[order], (place + n)[order]
+    # Equal strings that overlap or touch cover the same bytes as all strings between them.
+    starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (own[1:] != own[:-1]) | (at[1:] >= end[:-1] + length)])
+    ends = end[np.r_[starts[1:], len(order)] - 1]
+    return pd.DataFrame({
+        "gram": np.r_[doc[head], key[starts]],  # the key of known repeats only spreads them
+        "doc": np.r_[doc[head], own[starts]], "place": np.r_[place[head], at[starts]],
+        "n": np.r_[-merged, ends - at[starts]].astype("int32"), "data": None})
 
 
 def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -167,7 +161,7 @@ def _fetch(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
                 if not 0 <= at < 1 << PLACE_BITS:
                     continue
                 if not w["crowded"]:
-                    out.append((w["gram"], doc, w["place"], n, 1, 1, data[at : at + n + length - 1], False))
+                    out.append((w["gram"], doc, w["place"], n, data[at : at + n + length - 1]))
                     continue
                 if hashes is None:
                     places = np.arange(len(data) - length + 1)
@@ -175,9 +169,9 @@ def _fetch(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
                 own = hashes[at : at + n]
                 new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
                 strings.append(np.stack([own[new], np.full(len(new), doc), w["place"] + new, np.diff(np.r_[new, n])]))
-        yield pd.DataFrame(out, columns=["gram", *MARKED, "data", "known"])
+        yield pd.DataFrame(out, columns=["gram", "doc", "place", "n", "data"])
         if strings:
-            yield from _single_strings(*np.concatenate(strings, axis=1))
+            yield _single_strings(*np.concatenate(strings, axis=1), length)
 
 
 def _mark_block(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -200,8 +194,7 @@ def _mark_block(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     new = np.flatnonzero(np.r_[True, (found[1:] != found[:-1] + 1) | (owner[found[1:]] != owner[found[:-1]])][: len(found)])
     first = found[new]
     place = rows["place"].to_numpy()[owner[first]] + first - (ends - sizes)[owner[first]]
-    return pd.DataFrame({
-        "doc": rows["doc"].to_numpy()[owner[first]], "place": place, "n": np.diff(np.r_[new, len(found)]).astype("int32"), "times": 1, "step": 1})
+    return pd.DataFrame({"doc": rows["doc"].to_numpy()[owner[first]], "place": place, "n": np.diff(np.r_[new, len(found)]).astype("int32")})
 
 
 def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -210,16 +203,17 @@ def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
     size = 0
     string, least = None, 0  # the last single string, and the least id that has it
     for batch in batches:
-        known = batch["known"].to_numpy(bool)
-        yield batch.loc[known, MARKED]
-        batch = batch[~known]
+        known = batch["n"].to_numpy() < 0
+        if known.any():
+            yield batch.loc[known, ["doc", "place", "n"]].assign(n=-batch["n"][known])
+            batch = batch[~known]
         single = batch["data"].isna().to_numpy()
         if single.any():
             gram, doc = (batch[c].to_numpy()[single] for c in ("gram", "doc"))
             new = np.r_[gram[0] != string, gram[1:] != gram[:-1]]
             first = np.r_[least, doc[new]][np.cumsum(new)]
             string, least = gram[-1], first[-1]
-            yield batch.loc[single, MARKED][doc > first]
+            yield batch.loc[single, ["doc", "place", "n"]][doc > first]
             batch = batch[~single]
         if not len(batch):
             continue
@@ -254,19 +248,18 @@ def _edges(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """Repeated strings (MARK); ``docs`` has ``doc`` and ``text``."""
+    """(doc, place, n) of strings that cover all repeated bytes; ``docs`` has ``doc`` and ``text``."""
     path = new_run_dir(docs.sparkSession, "repeats")
     _judge(docs, length).write.parquet(path)
     marks = docs.sparkSession.read.parquet(path)
     edges = _edges(docs, marks, length).repartition("gram").sortWithinPartitions(F.col("data").isNull(), "gram", "doc")
-    settled = marks.filter("gram IS NULL").selectExpr("doc", "place", "n", "1 AS times", "1L AS step")
-    return settled.unionByName(edges.mapInPandas(lambda b: _compare(b, length), MARK))
+    return marks.filter("gram IS NULL").select("doc", "place", "n").unionByName(edges.mapInPandas(lambda b: _compare(b, length), MARK))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, kept, n_removed, n_spans) per row of ``docs``: the bytes left, those removed and their runs."""
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "text")
-    marks = find_repeats(keyed.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct(*MARKED[1:])).alias("marks"))
+    marks = find_repeats(keyed.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("place", "n")).alias("marks"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
@@ -280,9 +273,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             for m in found:
                 at = m["place"] - tag
                 if 0 <= at < 1 << PLACE_BITS:
-                    for k in range(at, at + m["times"] * m["step"], m["step"]):
-                        change[k] += 1
-                        change[k + m["n"] + length - 1] -= 1
+                    change[at] += 1
+                    change[at + m["n"] + length - 1] -= 1
             gone = np.cumsum(change[:-1]) > 0
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             out.append((kept, int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum())))

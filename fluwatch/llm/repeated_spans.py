@@ -186,7 +186,8 @@ def _mark_block(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     same = np.ones(max(0, len(order) - 1), bool)
     words = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), strides=(1,))
     for k in (*range(0, length - 8, 8), length - 8):
-        same &= words[order[1:] + k] == words[order[:-1] + k]
+        word = words[order + k]
+        same &= word[1:] == word[:-1]
     doc = rows["doc"].to_numpy()[owner[order]]
     heads = np.flatnonzero(np.r_[True, ~same])
     least = np.repeat(np.minimum.reduceat(doc, heads), np.diff(np.r_[heads, len(order)]))

@@ -5,14 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 
-def _words(data: np.ndarray, depth: int) -> np.ndarray:
+def _words(data: np.ndarray, depth: int) -> list[np.ndarray]:
     """The ``depth`` bytes from every place on, as big-endian 64-bit words; zeros follow the end."""
     padded = np.r_[data, np.zeros(depth + 8, np.uint8)]
     words = np.ndarray((len(data) + depth, 1), ">u8", padded.tobytes(), strides=(1, 8))[:, 0].astype(np.uint64)
-    return np.stack([words[k : k + len(data)] for k in range(0, depth, 8)])
+    return [words[k : k + len(data)] for k in range(0, depth, 8)]
 
 
-def _sort_directly(places: np.ndarray, words: np.ndarray) -> np.ndarray:
+def _sort_directly(places: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
     """Places in the order of their words; later words are only looked at where earlier ones tie."""
     order = places[np.argsort(words[0][places], kind="stable")]
     same = np.r_[False, words[0][order[1:]] == words[0][order[:-1]]]
@@ -21,9 +21,14 @@ def _sort_directly(places: np.ndarray, words: np.ndarray) -> np.ndarray:
         if not len(tied):
             break
         group = np.cumsum(~same)[tied]
-        part = order[tied]
-        order[tied] = part[np.lexsort((column[part], group))]
-        same[1:] &= column[order[1:]] == column[order[:-1]]
+        word = column[order[tied]]
+        # Groups that this word does not tell apart stay as they are.
+        mixed = np.zeros(group[-1] + 1, bool)
+        mixed[group[1:][(word[1:] != word[:-1]) & (group[1:] == group[:-1])]] = True
+        moved = np.flatnonzero(mixed[group])
+        by_word = moved[np.lexsort((word[moved], group[moved]))]
+        order[tied[moved]], word[moved] = order[tied[by_word]], word[by_word]
+        same[tied[1:]] &= word[1:] == word[:-1]
     return order
 
 

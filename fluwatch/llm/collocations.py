@@ -32,7 +32,8 @@ from fluwatch.llm.rolling import SPACE, sorted_groups, span_hashes, word_bounds
 from fluwatch.session import new_run_dir, session_setting
 
 CHUNK_BYTES = 6_000_000
-HASHED_BYTES = 1_000_000  # at once
+AT_ONCE = 1 << 17  # bytes, words or phrases that are worked on in one go, which keeps temporary arrays small
+PART_BITS = 3  # upper bits of the hashes that are sorted together, for the same reason
 BUCKET_BYTES = 8_000_000  # text for each range of fingerprints
 BATCH_BYTES = 4_000_000  # of packed texts and counts that a task's Python holds besides what it works on
 PLACE_BITS = 21  # places that are sorted at once, beside fingerprints of the other bits
@@ -81,16 +82,23 @@ def join_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield send()
 
 
-def _words(data: bytes) -> list[bytes]:
-    return [w for w in data.replace(b"\n", b" ").split(b" ") if w]
+def _find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a chunk."""
+    starts, ends = word_bounds((data != SPACE) & (data != BREAK))
+    return starts.astype(np.int32), ends.astype(np.int32)
 
 
-def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted upper bits of ``keys`` and where they stood; faster than sorting indirectly."""
+def _sorted_parts(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted upper bits of ``keys`` and where they stood, part by part; faster than sorting indirectly."""
     places = np.uint64(PLACE_BITS)
-    both = keys >> places << places | np.arange(len(keys), dtype=np.uint64)
-    both.sort()
-    return both >> places, (both & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int32)
+    part = (keys >> np.uint64(64 - PART_BITS)).astype(np.uint8)
+    for p in range(1 << PART_BITS):
+        every = np.flatnonzero(part == p).astype(np.int32)
+        for at in range(0, len(every), 1 << PLACE_BITS):
+            chosen = every[at : at + (1 << PLACE_BITS)]
+            both = keys[chosen] >> places << places | np.arange(len(chosen), dtype=np.uint64)
+            both.sort()
+            yield both >> places, chosen[both & np.uint64((1 << PLACE_BITS) - 1)]
 
 
 def _equal_to_previous(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, equal: np.ndarray) -> np.ndarray:
@@ -99,36 +107,38 @@ def _equal_to_previous(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, e
     eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     size = ends - starts
     equal = equal & np.r_[False, size[1:] == size[:-1]]
-    left, done = np.flatnonzero(equal), 0
-    while len(left):
-        rest = np.minimum(size[left] - done, 8).astype(np.uint64)
-        mask = ~np.uint64(0) >> (np.uint64(64) - rest * np.uint64(8))
-        same = (eight[starts[left] + done] ^ eight[starts[left - 1] + done]) & mask == 0
-        equal[left[~same]] = False
-        done += 8
-        left = left[same & (size[left] > done)]
+    every = np.flatnonzero(equal)
+    for at in range(0, len(every), AT_ONCE):
+        left, done = every[at : at + AT_ONCE], 0
+        while len(left):
+            rest = np.minimum(size[left] - done, 8).astype(np.uint64)
+            mask = ~np.uint64(0) >> (np.uint64(64) - rest * np.uint64(8))
+            same = (eight[starts[left] + done] ^ eight[starts[left - 1] + done]) & mask == 0
+            equal[left[~same]] = False
+            done += 8
+            left = left[same & (size[left] > done)]
     return equal
 
 
 def _number_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A number for each word, so that equal numbers mean equal words."""
-    numbers = np.empty(len(hashes), np.int32)
-    for at in range(0, len(hashes), 1 << PLACE_BITS):
-        key, place = _sort(hashes[at : at + (1 << PLACE_BITS)])
-        place += np.int32(at)
+    numbers, given = np.empty(len(hashes), np.int32), 0
+    for key, place in _sorted_parts(hashes):
         known = _equal_to_previous(data, starts[place], ends[place], np.r_[False, key[1:] == key[:-1]])
-        numbers[place] = np.cumsum(~known) + at
+        numbers[place] = np.cumsum(~known) + given
+        given += np.count_nonzero(~known)
     return numbers
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    out = []
-    cuts = np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES))
+def _hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of bytes or of word hashes, from ascending starts and ends."""
+    out = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + AT_ONCE, AT_ONCE))
     for a, b in zip(cuts[:-1], cuts[1:]):
         if a < b:
             at = starts[a]
-            out.append(span_hashes(data[at : ends[b - 1]].astype(np.uint64) + np.uint64(1), starts[a:b] - at, ends[a:b] - at))
-    return np.concatenate(out)
+            out[a:b] = span_hashes(values[at : ends[b - 1]].astype(np.uint64) + np.uint64(1), starts[a:b] - at, ends[a:b] - at)
+    return out
 
 
 def count_sequences(data: np.ndarray, sizes: list[int], langs: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -138,23 +148,24 @@ def count_sequences(data: np.ndarray, sizes: list[int], langs: np.ndarray, max_w
     fingerprint.  A sequence of no words stands for all words of a language.  Sequences that
     share a fingerprint but not their words are listed apart.
     """
-    starts, ends = (x.astype(np.int32) for x in word_bounds((data != SPACE) & (data != BREAK)))
+    starts, ends = _find_words(data)
     if not len(starts):
         return
     lang = np.searchsorted(np.cumsum(sizes), starts, "right").astype(np.int32)
-    piece = np.cumsum(data == BREAK, dtype=np.int32)[starts]
-    hashes = _hash_words(data, starts, ends)
+    piece = np.searchsorted(np.flatnonzero(data == BREAK), starts).astype(np.int32)
+    hashes = _hash_spans(data, starts, ends)
     word = _number_words(data, starts, ends, hashes)
+    del starts, ends
 
     found, first, n_words = np.unique(lang, return_index=True, return_counts=True)
     order = np.argsort(langs[found])
     yield 0, np.stack([langs[found] >> np.uint64(PLACE_BITS), n_words.astype(np.uint64), first.astype(np.uint64)])[:, order]
     for n in range(1, max_words + 1):
         every = np.flatnonzero(piece[: len(piece) - n + 1] == piece[n - 1 :]).astype(np.int32)
-        for at in range(0, len(every), 1 << PLACE_BITS):
-            place = every[at : at + (1 << PLACE_BITS)]
-            key, order = _sort(span_hashes(hashes, place, place + n) + langs[lang[place]])
-            place = place[order]
+        keys = _hash_spans(hashes, every, every + n)
+        keys += langs[lang[every]]
+        for key, order in _sorted_parts(keys):
+            place = every[order]
             same = (key[1:] == key[:-1]) & (lang[place[1:]] == lang[place[:-1]])
             for k in range(n):
                 same &= word[place[1:] + k] == word[place[:-1] + k]
@@ -175,8 +186,8 @@ def _unpack(blob: bytes, n: int) -> np.ndarray:
 
 
 def frequent_spots(batches: Iterator[pd.DataFrame], min_count: int) -> Iterator[pd.DataFrame]:
-    """Pointers (SPOT) to the sequences of each chunk whose fingerprints reach ``min_count``, from rows sorted by bucket."""
-    for group in sorted_groups(batches, ["bucket"]):
+    """Pointers (SPOT) to the sequences of each chunk whose fingerprints reach ``min_count``, from rows sorted by bucket and words."""
+    for group in sorted_groups(batches, ["bucket", "words"]):
         ends, out = np.cumsum(group["n"].to_numpy()), []
         starts = ends - group["n"].to_numpy()
         key = np.empty(ends[-1], np.uint64)
@@ -227,20 +238,21 @@ def frequent_sequences(docs: DataFrame, max_words: int, min_count: int) -> DataF
         for batch in batches:
             for row in batch.to_pylist():
                 spots = np.frombuffer(b"".join(row["spots"]), SPOT)
-                text, words, ends, at = pa.decompress(row["data"], sum(row["sizes"]), "zstd", asbytes=True), [], [], 0
-                for size in row["sizes"]:
-                    words += _words(text[at : at + size])
-                    ends.append(len(words))
-                    at += size
-                lang = np.searchsorted(ends, spots["place"], "right")
-                phrases = [b" ".join(words[a : a + n]) for a, n in zip(spots["place"].tolist(), spots["words"].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["langs"], pa.string()).take(pa.array(lang)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array(spots["words"].astype(np.int32)), pa.array(spots["n"].astype(np.int64))],
-                    ["lang", "phrase", "words", "n"])
+                text = pa.decompress(row["data"], sum(row["sizes"]), "zstd", asbytes=True)
+                starts, ends = _find_words(np.frombuffer(text, np.uint8))
+                for at in range(0, len(spots), AT_ONCE):
+                    place, words, n = (spots[c][at : at + AT_ONCE].astype(np.int64) for c in SPOT.names)
+                    first = starts[place]
+                    last = np.where(words > 0, ends[place + np.maximum(words, 1) - 1], first)
+                    lang = np.searchsorted(np.cumsum(row["sizes"]), first, "right")
+                    phrases = [b" ".join(text[a:b].split()) for a, b in zip(first.tolist(), last.tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row["langs"], pa.string()).take(pa.array(lang)), pa.array(phrases, pa.binary()).cast(pa.string()),
+                         pa.array(words.astype(np.int32)), pa.array(n)],
+                        ["lang", "phrase", "words", "n"])
 
     counted = chunks.mapInPandas(count, COUNTED)
-    spots = counted.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(lambda b: frequent_spots(b, min_count), "chunk long, spots binary")
+    spots = counted.repartition("bucket", "words").sortWithinPartitions("bucket", "words").mapInPandas(lambda b: frequent_spots(b, min_count), "chunk long, spots binary")
     found = chunks.join(spots.groupBy("chunk").agg(F.collect_list("spots").alias("spots")), "chunk")
     phrases = found.mapInArrow(read_phrases, "lang string, phrase string, words int, n long")
     return phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)

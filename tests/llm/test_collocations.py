@@ -87,3 +87,40 @@ def test_adding_up_takes_little_memory():
     found = np.bincount(np.concatenate([t[0] for t in tables]).astype(int))
     assert sum(map(len, spots)) // collocations.SPOT.itemsize == found[found >= 12].sum()
     assert peak < 45 * 20 * size, peak / 20 / size
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    work()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_counting_a_chunk_takes_little_memory():
+    """Under 80 bytes for each word."""
+    rng = np.random.default_rng(2)
+    text = " ".join(f"w{w}" for w in rng.zipf(1.3, 1_000_000) % 50_000).encode()
+    data, langs = np.frombuffer(text, np.uint8), np.array([7], np.uint64)
+    n_words = Counter()
+
+    def count():
+        for n, table in collocations.count_sequences(data, [len(data)], langs, 3):
+            n_words[n] += int(table[1].sum())
+
+    peak = peak_bytes(count)
+    assert n_words == {0: 1_000_000, 1: 1_000_000, 2: 999_999, 3: 999_998}
+    assert peak < 80 * n_words[0], peak / n_words[0]
+
+
+def test_lengths_of_a_bucket_are_added_up_one_at_a_time():
+    """Sequences of one, two and three words take no more memory together than those of one word."""
+    size = 300_000
+    blob = collocations._pack(np.stack([np.arange(size, dtype=np.uint64), np.ones(size, np.uint64), np.arange(size, dtype=np.uint64)]))
+    rows = pd.DataFrame({"bucket": 0, "chunk": 0, "words": [1, 2, 3], "n": size, "blob": blob})
+
+    def add_up(part):
+        for found in collocations.frequent_spots(iter([part]), 2):
+            assert not any(map(len, found["spots"]))
+
+    assert peak_bytes(lambda: add_up(rows)) < 1.5 * peak_bytes(lambda: add_up(rows[:1]))
